@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import decisions, fraud, ingest, postings, reports
+from ledgerflow.operators import backtest, decisions, fraud, ingest, postings, reports, sketches, state
 from ledgerflow.plans.context import Batch
 
 
@@ -265,3 +265,38 @@ def stock_ticker_daily(spark: SparkSession, folder: str) -> DataFrame:
 def dispute_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     b = Batch(spark, folder)
     return reports.dispute_outcomes(b.t.card_disputes, b.t.card_transactions)
+
+
+# ---- sketches, back-testing, state validation -------------------------------------------
+
+def distinct_cards_per_merchant(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.distinct_cards_per_merchant(Batch(spark, folder).t.card_transactions)
+
+
+def fraud_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.daily_score_quantiles(Batch(spark, folder).decided_cards)
+
+
+def _signals(b: Batch) -> DataFrame:
+    return backtest.backtest_signals(b.t.card_transactions, b.t.card_disputes, b.t.cards, b.t.accounts, b.settings)
+
+
+def fraud_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    b = Batch(spark, folder)
+    return backtest.fraud_backtest(_signals(b), b.settings)
+
+
+def tune_fraud_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    b = Batch(spark, folder)
+    return backtest.tune_threshold(backtest.fraud_backtest(_signals(b), b.settings), b.settings)
+
+
+def fit_fraud_weights(spark: SparkSession, folder: str) -> DataFrame:
+    b = Batch(spark, folder)
+    return backtest.fit_weights(_signals(b), b.settings)
+
+
+def load_state_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined state rows: repeated keys, dangling references and unreadable expiry dates."""
+    t = Batch(spark, folder).t
+    return state.quarantine(t.accounts, t.cards, t.loans, t.users)
