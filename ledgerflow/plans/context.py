@@ -20,11 +20,12 @@ class Batch:
     DataFrame objects, so Spark can reuse their exchanges within one query.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: FraudSettings = DEFAULT_FRAUD):
+    def __init__(self, spark: SparkSession, folder: str | None, settings: FraudSettings = DEFAULT_FRAUD,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = prepare(spark)
         self.folder = folder
         self.settings = settings
-        self.t = Tables(spark, folder)
+        self.t = Tables(spark, folder, tables)
 
     # ingest
     @cached_property

@@ -43,6 +43,9 @@ class Settlement:
             tr = tr.join(b.decided_transfers.select("msg_id"), "msg_id", "left_semi") if tr is not None else None
             cp = cp.join(b.decided_cards.select("msg_id"), "msg_id", "left_semi") if cp is not None else None
             lp = lp.join(b.decided_loans.select("msg_id"), "msg_id", "left_semi") if lp is not None else None
+        if self.order_time != "time_stamp":
+            arrivals = b.routed.select("msg_id", self.order_time)
+            tr, cp, lp = [x.join(arrivals, "msg_id") if x is not None else None for x in (tr, cp, lp)]
         return tr, cp, lp
 
     @cached_property

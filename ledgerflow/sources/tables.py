@@ -75,10 +75,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Tables:
     """Lazy access to the tables of one data folder: ``Tables(spark, folder).accounts``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:

@@ -375,3 +375,46 @@ def serial(world, flows=MONEY):
     for _, mid, flow, p in items:
         out[mid] = decide(world, st, flow, mid, p)
     return out, st
+
+
+def clean_tick(p):
+    """Stock status: 1, -2, or ('dead', 'bad_tick')."""
+    mc = p["market_cap"]
+    vals = dict(p, market_cap=0.0 if mc is None or math.isnan(mc) else mc)
+    for k in ("price", "market_cap", "volume", "high", "low"):
+        v = vals[k]
+        if v is None:
+            return ("dead", "bad_tick")
+        if v < 0:
+            return -2
+    if p["ticker"] is None or p["ticker"].strip() == "" or p["ticker"].isspace():
+        return ("dead", "bad_tick")
+    return 1
+
+
+def arrival_outcomes(world, flows=MONEY + ("stock",)):
+    """Outcome per message when decided one at a time in (arrived_at, msg_id) order."""
+    out = {}
+    items = []
+    for mid, (flow, reason) in world.routed.items():
+        if flow == "dead_letter":
+            out[mid] = ("dead_letter", "dead_letter", None)
+            continue
+        if flow not in flows:
+            continue
+        p = world.parsed[mid][1]
+        if p["status"] != 0:
+            out[mid] = (flow, "skipped", None)
+        elif flow == "stock":
+            s = clean_tick(p)
+            out[mid] = (flow, "dead_letter", None) if isinstance(s, tuple) else (flow, "recorded", s)
+        elif p["ts"] is None:
+            out[mid] = (flow, "dead_letter", None)
+        else:
+            items.append((world.messages[mid]["arrived_at"], mid, flow, dict(p, _mid=mid)))
+    items.sort(key=lambda x: (x[0], x[1]))
+    st = State(world)
+    for _, mid, flow, p in items:
+        s = decide(world, st, flow, mid, p)
+        out[mid] = (flow, "dead_letter", None) if isinstance(s, tuple) else (flow, "recorded", s)
+    return out, st
