@@ -18,20 +18,18 @@ ENVELOPE = ["msg_id", "partition_key", "arrived_at", "raw"]
 
 
 def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` with its (identical) envelope and the number of copies delivered.
+    """One row per ``msg_id`` with its envelope and the number of copies delivered.
 
-    Partial aggregation combines copies map-side before the shuffle on ``msg_id``.
+    Copies of a ``msg_id`` are identical rows, so grouping by the whole
+    envelope collapses them with a hash aggregate that also combines copies
+    map-side before the shuffle.
     """
-    return (messages.groupBy("msg_id")
-            .agg(F.min("partition_key").alias("partition_key"),
-                 F.min("arrived_at").alias("arrived_at"),
-                 F.min("raw").alias("raw"),
-                 F.count(F.lit(1)).alias("copies")))
+    return messages.groupBy(*ENVELOPE).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
     """The envelope with one row per ``msg_id``."""
-    return dedupe_redeliveries(messages).select(*ENVELOPE)
+    return messages.select(*ENVELOPE).distinct()
 
 
 def _required_keys_for(type_col: Column) -> Column:

@@ -30,14 +30,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import config
 from ledgerflow.config import DEFAULT_FRAUD, MICROS_PER_DAY, FraudSettings
 from ledgerflow.functions import rules
-from ledgerflow.operators import fraud, scan
+from ledgerflow.operators import fraud
 
 _log = logging.getLogger(__name__)
 
@@ -48,7 +48,10 @@ FLOW_NAMES = {v: k for k, v in FLOW_CODES.items()}
 NO_TIME = np.iinfo(np.int64).max  # null order time sorts last
 
 # Columns of one message as the fold sees it.
+ROW_MESSAGE, ROW_CREDIT = 0, 1
+
 FOLD_INPUT = T.StructType([
+    T.StructField("kind", T.IntegerType()),
     T.StructField("msg_id", T.LongType()), T.StructField("flow", T.IntegerType()),
     T.StructField("order_key", T.LongType()), T.StructField("ts", T.LongType()),
     T.StructField("payer", T.LongType()), T.StructField("payee", T.LongType()),
@@ -63,8 +66,7 @@ FOLD_INPUT = T.StructType([
     T.StructField("loc_sig", T.DoubleType()), T.StructField("sampled", T.BooleanType()),
     T.StructField("card_num", T.LongType()), T.StructField("hist_recent_c", T.LongType()),
     T.StructField("hist_base_c", T.LongType()),
-    T.StructField("ext_credit_c", T.LongType()), T.StructField("payee_frozen", T.BooleanType()),
-    T.StructField("loan_ext_c", T.LongType()),
+    T.StructField("payee_frozen", T.BooleanType()), T.StructField("loan_ext_c", T.LongType()),
     T.StructField("amount_null", T.BooleanType()), T.StructField("bal_null", T.BooleanType()),
     T.StructField("loan_bal_null", T.BooleanType()), T.StructField("ts_null", T.BooleanType()),
 ])
@@ -280,23 +282,31 @@ def make_fold(options: FoldOptions):
         frozen = False
         loan_delta: dict[int, int] = {}
         cards: dict[int, _CardHistory] = {}
+        ext_credit = 0
         for pdf in batches:
             n = len(pdf)
             cols = {c: pdf[c].to_numpy() for c in pdf.columns}
+            kinds = cols["kind"]
             amount_null = cols["amount_null"]
             bal_null = cols["bal_null"]
             loan_bal_null = cols["loan_bal_null"]
             ts_null = cols["ts_null"]
-            out_status = [None] * n
-            out_reason = [None] * n
-            out_score = [None] * n
+            out_id = []
+            out_status = []
+            out_reason = []
+            out_score = []
             for i in range(n):
                 p = int(cols["payer"][i])
                 if p != payer:
                     payer, own_delta, frozen, loan_delta, cards = p, 0, False, {}, {}
-                flow = int(cols["flow"][i])
+                    ext_credit = 0
+                kind = int(kinds[i])
                 amount = 0 if amount_null[i] else int(cols["amount_c"][i])
-                bal = None if bal_null[i] else int(cols["bal_c"][i]) + own_delta + int(cols["ext_credit_c"][i])
+                if kind == ROW_CREDIT:
+                    ext_credit += amount
+                    continue
+                flow = int(cols["flow"][i])
+                bal = None if bal_null[i] else int(cols["bal_c"][i]) + own_delta + ext_credit
                 payee = int(cols["payee"][i])
                 active_p = bool(cols["payer_active"][i]) and not frozen
                 status = None
@@ -375,11 +385,12 @@ def make_fold(options: FoldOptions):
                         if h is None:
                             h = cards[cn] = _CardHistory()
                         h.add(int(cols["ts"][i]), amount)
-                out_status[i] = status
-                out_reason[i] = reason
-                out_score[i] = score
+                out_id.append(int(cols["msg_id"][i]))
+                out_status.append(status)
+                out_reason.append(reason)
+                out_score.append(score)
             yield pd.DataFrame({
-                "msg_id": cols["msg_id"].astype("int64"),
+                "msg_id": np.array(out_id, dtype="int64"),
                 "status": pd.array(out_status, dtype="Int32"),
                 "reason": pd.array(out_reason, dtype="string"),
                 "score": pd.array(out_score, dtype="Float64"),
@@ -392,50 +403,42 @@ def make_fold(options: FoldOptions):
 # Cross-account effects of a round's decisions
 # ---------------------------------------------------------------------------------------------
 
-def _with_external(ctx: DataFrame, decided: DataFrame | None) -> DataFrame:
-    """Add ext_credit_c, payee_frozen and loan_ext_c from the previous round's decisions."""
+def _fold_rows(ctx: DataFrame, decided: DataFrame | None) -> DataFrame:
+    """Messages plus the previous round's cross-account effects as event rows.
+
+    Credit events (kind 1) go to the receiving account's fold. Repayments of
+    the same loan by other payers and a payee frozen by an earlier fraud
+    decision are per-message columns.
+    """
+    msgs = ctx.withColumn("kind", F.lit(ROW_MESSAGE))
     if decided is None:
-        return (ctx.withColumn("ext_credit_c", F.lit(0).cast("long"))
-                   .withColumn("payee_frozen", F.lit(False))
-                   .withColumn("loan_ext_c", F.lit(0).cast("long")))
+        return msgs.withColumn("payee_frozen", F.lit(False)).withColumn("loan_ext_c", F.lit(0).cast("long"))
     d = ctx.select("msg_id", "flow", "order_key", "payer", "payee", "loan_id", "amount_c").join(
-        decided.select("msg_id", "status"), "msg_id")
-    # Credits received from other payers, summed up to each message of the receiving payer.
-    credits = (d.where((F.col("status") == 1) & (F.col("flow") != FLOW_LOAN) & (F.col("payee") != F.col("payer")))
-               .select(F.col("payee").alias("acct"), "order_key", "msg_id", F.col("amount_c").alias("v")))
-    probes = ctx.select(F.col("payer").alias("acct"), "order_key", "msg_id", F.lit(0).cast("long").alias("v"),
-                        F.lit(True).alias("probe"))
-    both = credits.withColumn("probe", F.lit(False)).unionByName(probes)
-    credit_run = _ordered_running(both, ["acct"], "v", "run").where(F.col("probe")).select(
-        "msg_id", F.col("run").cast("long").alias("ext_credit_c"))
-    # The first fraud decision on each account (as the card's payer).
+        decided.where(F.col("status").isin(config.ACCEPTED, config.POTENTIAL_FRAUD)).select("msg_id", "status"),
+        "msg_id")
+    accepted = d.where(F.col("status") == config.ACCEPTED)
+    credits = (accepted.where((F.col("flow") != FLOW_LOAN) & (F.col("payee") != F.col("payer")))
+               .select(F.lit(ROW_CREDIT).alias("kind"), "msg_id", "order_key",
+                       F.col("payee").alias("payer"), "amount_c"))
+    # Repayments of the same loan by other payers before each loan message.
+    loans = (ctx.where(F.col("flow") == FLOW_LOAN).select("msg_id", "loan_id", "payer", "order_key")
+             .join(accepted.where(F.col("flow") == FLOW_LOAN).select("msg_id", F.col("amount_c").alias("v")),
+                   "msg_id", "left")
+             .withColumn("v", F.coalesce(F.col("v"), F.lit(0))))
+    w_all = Window.partitionBy("loan_id").orderBy("order_key", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
+    w_own = Window.partitionBy("loan_id", "payer").orderBy("order_key", "msg_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    loan_ext = loans.select("msg_id", (F.coalesce(F.sum("v").over(w_all), F.lit(0))
+                                      - F.coalesce(F.sum("v").over(w_own), F.lit(0))).alias("loan_ext_c"))
     first_freeze = (d.where((F.col("flow") == FLOW_CARD) & (F.col("status") == config.POTENTIAL_FRAUD))
                     .groupBy("payer").agg(F.min(F.struct("order_key", "msg_id")).alias("fz"))
                     .select(F.col("payer").alias("payee"), "fz"))
-    # Repayments of the same loan by other payers, summed up to each loan message.
-    loan_rows = (d.where(F.col("flow") == FLOW_LOAN)
-                 .select("loan_id", "payer", "order_key", "msg_id",
-                         F.when(F.col("status") == 1, F.col("amount_c")).otherwise(F.lit(0)).alias("v")))
-    all_run = _ordered_running(loan_rows, ["loan_id"], "v", "all_before", inclusive=False)
-    own_run = _ordered_running(loan_rows, ["loan_id", "payer"], "v", "own_before", inclusive=False)
-    loan_ext = all_run.join(own_run.select("msg_id", "own_before"), "msg_id").select(
-        "msg_id", (F.col("all_before") - F.col("own_before")).cast("long").alias("loan_ext_c"))
-    out = (ctx.join(credit_run, "msg_id", "left")
-              .join(first_freeze, "payee", "left")
-              .join(loan_ext, "msg_id", "left"))
-    frozen_before = F.coalesce(F.col("fz") < F.struct(F.col("order_key"), F.col("msg_id")), F.lit(False))
-    return (out.withColumn("ext_credit_c", F.coalesce(F.col("ext_credit_c"), F.lit(0)).cast("long"))
-               .withColumn("payee_frozen", frozen_before & (F.col("payee") != F.col("payer")))
-               .withColumn("loan_ext_c", F.coalesce(F.col("loan_ext_c"), F.lit(0)).cast("long"))
-               .drop("fz"))
-
-
-def _ordered_running(df: DataFrame, keys: list[str], value: str, out: str, inclusive: bool = True) -> DataFrame:
-    """Running sum by (order_key, msg_id) within keys, split by day so a hot key stays parallel."""
-    tmp = df.withColumn("__t", F.when(F.col("order_key") < F.lit(int(NO_TIME)),
-                                      F.timestamp_micros(F.col("order_key"))))
-    res = scan.running_sum(tmp, keys, "__t", "msg_id", value, out, inclusive=inclusive)
-    return res.drop("__t")
+    here = F.struct(F.col("order_key"), F.col("msg_id"))
+    msgs = (msgs.join(first_freeze, "payee", "left").join(loan_ext, "msg_id", "left")
+                .withColumn("payee_frozen", F.coalesce(F.col("fz") < here, F.lit(False))
+                            & (F.col("payee") != F.col("payer")))
+                .drop("fz"))
+    return msgs.unionByName(credits, allowMissingColumns=True)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -443,7 +446,7 @@ def _ordered_running(df: DataFrame, keys: list[str], value: str, out: str, inclu
 # ---------------------------------------------------------------------------------------------
 
 def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions, partitions: int) -> DataFrame:
-    ext = _with_external(ctx, decided)
+    ext = _fold_rows(ctx, decided)
     cols = []
     for f in FOLD_INPUT.fields:
         if f.name in _NULLABLE:
@@ -451,11 +454,16 @@ def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions,
         elif f.name in _NULLABLE.values():
             src = next(k for k, v in _NULLABLE.items() if v == f.name)
             cols.append(F.col(src).isNull().alias(f.name))
+        elif isinstance(f.dataType, T.BooleanType):
+            cols.append(F.coalesce(F.col(f.name), F.lit(False)).alias(f.name))
+        elif isinstance(f.dataType, T.DoubleType):
+            cols.append(F.coalesce(F.col(f.name), F.lit(0.0)).alias(f.name))
         else:
-            cols.append(F.col(f.name))
+            cols.append(F.coalesce(F.col(f.name), F.lit(-1 if f.name in ("payee", "loan_id", "card_num") else 0))
+                        .cast(f.dataType).alias(f.name))
     rows = ext.select(*cols)
     return (rows.repartition(partitions, "payer")
-                .sortWithinPartitions("payer", "order_key", "msg_id")
+                .sortWithinPartitions("payer", "order_key", "msg_id", "kind")
                 .mapInPandas(make_fold(options), FOLD_OUTPUT))
 
 

@@ -43,7 +43,7 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
     """All outputs of one batch. ``messages`` is the envelope (already free of earlier batches' ids)."""
     b = Batch(spark, None, settings, tables={"messages": messages, "accounts": accounts, "loans": loans,
                                              "cards": cards, "users": users, "card_transactions": history})
-    routed = b.routed
+    routed = b.routed.persist()
     money = tuple(f for f in flows if f in MONEY_FLOWS)
     wanted_types = [MONEY_FLOWS.get(f, f) for f in flows]
     status = J.as_status(F.col("m")["status"])
@@ -102,4 +102,14 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
     out["accounts"] = new_accounts
     out["loans"] = new_loans
     out["seen"] = routed.select("msg_id")
+    out[CACHED] = [routed]
     return out
+
+
+CACHED = "_cached"
+
+
+def release(out: dict) -> None:
+    """Unpersist what ``process_batch`` cached for its outputs."""
+    for df in out.get(CACHED, []):
+        df.unpersist()

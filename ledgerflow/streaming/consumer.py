@@ -59,8 +59,17 @@ class StreamConsumer:
         seen = store.read("seen", upto=batch_id - 1)
         if seen is not None:
             messages = messages.join(seen, "msg_id", "left_anti")
+        messages = messages.persist()
         out = pipeline.process_batch(spark, messages, accounts, loans, self._initial("cards"), self._initial("users"),
                                      history, flows=self.flows, order_time="arrived_at", settings=self.settings)
+        try:
+            self._publish(out, batch_id)
+        finally:
+            pipeline.release(out)
+            messages.unpersist()
+
+    def _publish(self, out: dict[str, DataFrame], batch_id: int) -> None:
+        store = self.store
         for i, name in enumerate(pipeline.OUTPUTS):
             if name in out:
                 store.write(name, batch_id, out[name])
