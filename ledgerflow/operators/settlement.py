@@ -38,6 +38,7 @@ from ledgerflow import config
 from ledgerflow.config import DEFAULT_FRAUD, MICROS_PER_DAY, FraudSettings
 from ledgerflow.functions import rules
 from ledgerflow.operators import fraud
+from ledgerflow.session import materialize, remove_scratch
 
 _log = logging.getLogger(__name__)
 
@@ -445,7 +446,7 @@ def _fold_rows(ctx: DataFrame, decided: DataFrame | None) -> DataFrame:
 # Rounds
 # ---------------------------------------------------------------------------------------------
 
-def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions, partitions: int) -> DataFrame:
+def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions) -> DataFrame:
     ext = _fold_rows(ctx, decided)
     cols = []
     for f in FOLD_INPUT.fields:
@@ -462,7 +463,7 @@ def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions,
             cols.append(F.coalesce(F.col(f.name), F.lit(-1 if f.name in ("payee", "loan_id", "card_num") else 0))
                         .cast(f.dataType).alias(f.name))
     rows = ext.select(*cols)
-    return (rows.repartition(partitions, "payer")
+    return (rows.repartition("payer")
                 .sortWithinPartitions("payer", "order_key", "msg_id", "kind")
                 .mapInPandas(make_fold(options), FOLD_OUTPUT))
 
@@ -472,7 +473,7 @@ class RoundLimitExceeded(RuntimeError):
 
 
 def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None,
-           max_rounds: int = 64, partitions: int | None = None) -> DataFrame:
+           max_rounds: int = 64) -> DataFrame:
     """Decide money messages in order.
 
     ``ctx`` comes from ``money_context``. Returns ``msg_id, flow, status, reason, fraud_score``
@@ -481,30 +482,29 @@ def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = N
     payer's own earlier decisions; incoming effects stay at opening state).
     """
     spark = ctx.sparkSession
-    from ledgerflow.session import checkpoint_dir
-    checkpoint_dir(spark)
     options = options or FoldOptions(run_velocity=(mode == "serial"))
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     static = ctx.where(F.col("pre_status").isNotNull() | F.col("pre_reason").isNotNull()).select(
         "msg_id", "flow", F.col("pre_status").alias("status"), F.col("pre_reason").alias("reason"),
         F.lit(None).cast("double").alias("fraud_score"))
-    live = ctx.where(F.col("pre_status").isNull() & F.col("pre_reason").isNull()).drop("pre_status", "pre_reason")
-    live = live.checkpoint()
-    decided = None
+    live, _ = materialize(
+        ctx.where(F.col("pre_status").isNull() & F.col("pre_reason").isNull()).drop("pre_status", "pre_reason"),
+        "settle-input")
+    decided, decided_path = None, None
     rounds = 1 if mode == "ordered" else max_rounds
     for r in range(rounds):
-        nxt = _fold_round(live, decided, options, partitions).checkpoint()
+        nxt, nxt_path = materialize(_fold_round(live, decided, options), f"settle-round{r + 1}")
         if decided is not None:
             changed = (nxt.alias("n").join(decided.alias("o"), "msg_id")
                        .where(~F.col("n.status").eqNullSafe(F.col("o.status"))
                               | ~F.col("n.reason").eqNullSafe(F.col("o.reason")))
                        .limit(1).count())
-            decided = nxt
+            remove_scratch(spark, decided_path)
+            decided, decided_path = nxt, nxt_path
             if changed == 0:
                 break
             _log.info("settlement round %d changed decisions", r + 1)
         else:
-            decided = nxt
+            decided, decided_path = nxt, nxt_path
         if mode == "serial" and r == rounds - 1:
             raise RoundLimitExceeded(f"no fixpoint after {rounds} rounds")
     result = decided.join(live.select("msg_id", "flow"), "msg_id").select(

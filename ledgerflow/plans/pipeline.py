@@ -98,7 +98,8 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
             routed.select("msg_id", "arrived_at", "raw"), "msg_id"))
         out["stock_archive"] = ingest.stock_archive(routed)
     out["outcomes"] = outcomes
-    out["dead_letters"] = dead
+    out["dead_letters"] = dead.withColumn(
+        "key", F.sha2(F.concat_ws(":", F.col("msg_id").cast("string"), F.coalesce(F.col("reason"), F.lit(""))), 256))
     out["accounts"] = new_accounts
     out["loans"] = new_loans
     out["seen"] = routed.select("msg_id")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow import config
 from ledgerflow.operators import ingest, settlement
 from ledgerflow.plans.context import Batch
+from ledgerflow.session import materialize
 
 def _flow_name():
     return (F.when(F.col("flow") == settlement.FLOW_TRANSFER, F.lit("transfer"))
@@ -59,7 +60,7 @@ class Settlement:
     @cached_property
     def decisions(self) -> DataFrame:
         """``msg_id, flow, status, reason, fraud_score`` for every unprocessed money message."""
-        return settlement.settle(self.context, self.mode).checkpoint()
+        return materialize(settlement.settle(self.context, self.mode), "settled")[0]
 
     @cached_property
     def recorded(self) -> DataFrame:

@@ -65,3 +65,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the checkpoint folder for intermediate tables of one run."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def materialize(df, label: str):
+    """Write ``df`` to a fresh table under the checkpoint folder and read it back.
+
+    Cuts lineage with a single job (a reliable RDD checkpoint computes its
+    input twice). Returns ``(frame, path)``; the path belongs to the caller.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = scratch_path(spark, f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a table this process wrote with ``materialize``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
