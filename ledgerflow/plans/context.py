@@ -120,16 +120,19 @@ class Batch:
 
     @cached_property
     def dead_letters(self) -> DataFrame:
-        """Messages neither recorded nor skipped: unrouted, or stopped by a missing lookup or value."""
+        """Messages neither recorded nor skipped: unrouted, or stopped by a missing lookup or value.
+
+        ``flow`` is the routed message type, null for messages that were not routed.
+        """
         env = self.routed.select("msg_id", "arrived_at", "raw")
         unrouted = self.routed.where(F.col("flow") == "dead_letter").select(
             "msg_id", F.lit(None).cast("string").alias("flow"), "reason")
         tr = self.transfer_checks.where(F.col("status_new").isNull()).select(
-            "msg_id", F.lit("transfer").alias("flow"), F.col("dl_reason").alias("reason"))
+            "msg_id", F.lit("transaction").alias("flow"), F.col("dl_reason").alias("reason"))
         cd = self.card_checks.where(F.col("status_new").isNull()).select(
-            "msg_id", F.lit("card").alias("flow"), F.col("dl_reason").alias("reason"))
+            "msg_id", F.lit("card_transaction").alias("flow"), F.col("dl_reason").alias("reason"))
         ln = self.loan_checks.where(F.col("status_new").isNull()).select(
-            "msg_id", F.lit("loan").alias("flow"), F.col("dl_reason").alias("reason"))
+            "msg_id", F.lit("loan_payment").alias("flow"), F.col("dl_reason").alias("reason"))
         st = self.stock_checks.where(F.col("status_new").isNull()).select(
             "msg_id", F.lit("stock").alias("flow"), F.lit("bad_tick").alias("reason"))
         return unrouted.unionByName(tr).unionByName(cd).unionByName(ln).unionByName(st).join(env, "msg_id")

@@ -75,7 +75,7 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
                                           reports.account_owner_lookup(accounts, users))
             out["alerts"] = alerts.where(F.col("notifiable")).drop("notifiable")
             no_recipient = alerts.where(~F.col("notifiable")).select(
-                "msg_id", F.lit("card").alias("flow"), F.lit(config.REASON_NO_RECIPIENT).alias("reason"))
+                "msg_id", F.lit("card_transaction").alias("flow"), F.lit(config.REASON_NO_RECIPIENT).alias("reason"))
             dead = dead.unionByName(no_recipient.join(routed.select("msg_id", "arrived_at", "raw"), "msg_id"))
             out["card_history"] = ledger.select(
                 F.col("msg_id").alias("id"), "card_num", "merchant_account_id", "memo", "transfer_value",

@@ -18,6 +18,12 @@ from ledgerflow.operators import ingest, settlement
 from ledgerflow.plans.context import Batch
 from ledgerflow.session import materialize
 
+def _type_name():
+    return (F.when(F.col("flow") == settlement.FLOW_TRANSFER, F.lit("transaction"))
+             .when(F.col("flow") == settlement.FLOW_CARD, F.lit("card_transaction"))
+             .otherwise(F.lit("loan_payment")))
+
+
 def _flow_name():
     return (F.when(F.col("flow") == settlement.FLOW_TRANSFER, F.lit("transfer"))
              .when(F.col("flow") == settlement.FLOW_CARD, F.lit("card"))
@@ -132,8 +138,9 @@ class Settlement:
             F.col("status").cast("int").alias("status"))
 
     def dead_letters(self) -> DataFrame:
+        """Dead-lettered money messages with their routed type as ``flow``."""
         d = self.decisions.where(F.col("status").isNull())
-        return d.select("msg_id", _flow_name().alias("flow"), "reason").join(
+        return d.select("msg_id", _type_name().alias("flow"), "reason").join(
             self.b.routed.select("msg_id", "arrived_at", "raw"), "msg_id")
 
 

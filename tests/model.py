@@ -418,3 +418,44 @@ def arrival_outcomes(world, flows=MONEY + ("stock",)):
         s = decide(world, st, flow, mid, p)
         out[mid] = (flow, "dead_letter", None) if isinstance(s, tuple) else (flow, "recorded", s)
     return out, st
+
+
+def payer_of(world, flow, p):
+    if flow == "transaction":
+        return p["origin"]
+    if flow == "card_transaction":
+        card = world.cards.get(p["card_num"])
+        return None if card is None else card["account_id"]
+    return p["account"]
+
+
+def ordered(world):
+    """Per payer in (time_stamp, msg_id) order, seeing only the payer's own earlier decisions."""
+    late = dt.datetime.max.replace(tzinfo=UTC)
+    groups = {}
+    for flow in MONEY:
+        snap = snapshot(world, flow)
+        for mid, p in world.unprocessed(flow).items():
+            if isinstance(snap[mid], tuple):
+                continue
+            groups.setdefault(payer_of(world, flow, p), []).append((p["ts"] or late, mid, flow, dict(p, _mid=mid)))
+    out = {}
+    for items in groups.values():
+        st = State(world)
+        for _, mid, flow, p in sorted(items, key=lambda x: (x[0], x[1])):
+            s = decide(world, st, flow, mid, p, run_velocity=False)
+            if not isinstance(s, tuple):
+                out[mid] = s
+    return out
+
+
+def history_pairs(world):
+    """(msg_id, ledger id) -> in_recent for every unprocessed card payment and ledger row of its card."""
+    out = {}
+    for mid, p in world.unprocessed("card_transaction").items():
+        if p["card_num"] is None or p["ts"] is None:
+            continue
+        for h in world.ledger_by_card.get(p["card_num"], []):
+            if h["time_stamp"] >= p["ts"] - D33:
+                out[(mid, h["id"])] = h["time_stamp"] > p["ts"] - D3
+    return out

@@ -87,3 +87,39 @@ def test_serial_closing_state(case):
     for k, l in w.loans.items():
         want[("loan", k)] = (state.loan_bal[k], l["active"])
     assert got == want
+
+
+def test_ordered_statuses(case):
+    spark, folder, w = case
+    got = {r.msg_id: r.status for r in st.settle_ordered(spark, folder).collect()}
+    assert got == model.ordered(w)
+
+
+@pytest.mark.parametrize("job,flow", [(st.transfer_job, "transaction"), (st.card_authorization_job, "card_transaction"),
+                                      (st.loan_payment_job, "loan_payment")])
+def test_single_flow_jobs(case, job, flow):
+    spark, folder, w = case
+    want, _ = model.serial(w, flows=(flow,))
+    got = {r.msg_id: r.status for r in job(spark, folder).collect()}
+    assert got == _status_map(want)
+
+
+def test_history_pairs(case):
+    spark, folder, w = case
+    got = {(r.msg_id, r.history_id): r.in_recent for r in q.card_history_in_range(spark, folder).collect()}
+    assert got == model.history_pairs(w)
+
+
+def test_account_statement_running_balances(case):
+    spark, folder, w = case
+    rows = q.account_statement(spark, folder).collect()
+    by_account = {}
+    for r in rows:
+        by_account.setdefault(r.account_id, []).append(r)
+    for acct, items in by_account.items():
+        items.sort(key=lambda r: (r.time_stamp is None, r.time_stamp, r.msg_id))
+        bal = w.accounts[acct]["balance"]
+        for r in items:
+            bal = None if bal is None else bal + r.amount
+            assert r.running_balance == bal
+    assert len({(r.account_id, r.msg_id) for r in rows}) == len(rows)
