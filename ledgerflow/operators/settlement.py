@@ -87,6 +87,7 @@ class FoldOptions:
 
     run_velocity: bool = True      # earlier recorded card payments join the velocity history
     settings: FraudSettings = DEFAULT_FRAUD
+    incremental: bool = True       # after round 1, refold only payers whose incoming effects changed
 
 
 def _cents(c):
@@ -446,8 +447,12 @@ def _fold_rows(ctx: DataFrame, decided: DataFrame | None) -> DataFrame:
 # Rounds
 # ---------------------------------------------------------------------------------------------
 
-def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions) -> DataFrame:
+def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions,
+                payers: DataFrame | None = None) -> DataFrame:
+    """One fold over the messages of ``payers`` (all payers when None)."""
     ext = _fold_rows(ctx, decided)
+    if payers is not None:
+        ext = ext.join(payers, "payer", "left_semi")
     cols = []
     for f in FOLD_INPUT.fields:
         if f.name in _NULLABLE:
@@ -468,6 +473,37 @@ def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions)
                 .mapInPandas(make_fold(options), FOLD_OUTPUT))
 
 
+def _affected_payers(ctx: DataFrame, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Payers whose fold inputs differ when cross-account effects come from ``after`` instead of ``before``.
+
+    A flipped acceptance of a transfer or card payment changes the payee's credits; a flipped
+    fraud decision can move the payer's freeze, which payers paying that account see; a flipped
+    loan repayment changes what other payers of the loan see.
+    """
+    flags = after.select("msg_id", (F.col("status") == config.ACCEPTED).alias("acc"),
+                         (F.col("status") == config.POTENTIAL_FRAUD).alias("frd"))
+    if before is None:
+        diff = flags.where(F.col("acc") | F.col("frd")).select(
+            "msg_id", F.col("acc").alias("acc_flip"), F.col("frd").alias("frd_flip"))
+    else:
+        old = before.select("msg_id", (F.col("status") == config.ACCEPTED).alias("acc0"),
+                            (F.col("status") == config.POTENTIAL_FRAUD).alias("frd0"))
+        diff = (flags.join(old, "msg_id")
+                .select("msg_id", (~F.col("acc").eqNullSafe(F.col("acc0"))).alias("acc_flip"),
+                        (~F.col("frd").eqNullSafe(F.col("frd0"))).alias("frd_flip"))
+                .where(F.col("acc_flip") | F.col("frd_flip")))
+    d = diff.join(ctx.select("msg_id", "flow", "payer", "payee", "loan_id"), "msg_id")
+    credited = d.where(F.col("acc_flip") & (F.col("flow") != FLOW_LOAN) & (F.col("payee") != F.col("payer"))) \
+        .select(F.col("payee").alias("payer"))
+    frozen = d.where(F.col("frd_flip")).select(F.col("payer").alias("payee")).distinct()
+    paying_frozen = (ctx.where(F.col("payee") != F.col("payer")).select("payer", "payee")
+                     .join(frozen, "payee", "left_semi").select("payer"))
+    loans = d.where(F.col("acc_flip") & (F.col("flow") == FLOW_LOAN)).select("loan_id").distinct()
+    loan_payers = (ctx.where(F.col("flow") == FLOW_LOAN).select("payer", "loan_id")
+                   .join(loans, "loan_id", "left_semi").select("payer"))
+    return credited.unionByName(paying_frozen).unionByName(loan_payers).distinct()
+
+
 class RoundLimitExceeded(RuntimeError):
     pass
 
@@ -480,6 +516,10 @@ def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = N
     for every message of ``ctx``: recorded ones have a status, dead letters a reason.
     ``mode``: ``serial`` (every earlier decision of any account) or ``ordered`` (only the
     payer's own earlier decisions; incoming effects stay at opening state).
+
+    After the first round only payers whose incoming effects changed are folded again, so
+    later rounds shuffle and decide a shrinking part of the batch. The run stops when no
+    payer is affected, which is the fixpoint.
     """
     spark = ctx.sparkSession
     options = options or FoldOptions(run_velocity=(mode == "serial"))
@@ -489,24 +529,36 @@ def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = N
     live, _ = materialize(
         ctx.where(F.col("pre_status").isNull() & F.col("pre_reason").isNull()).drop("pre_status", "pre_reason"),
         "settle-input")
-    decided, decided_path = None, None
-    rounds = 1 if mode == "ordered" else max_rounds
-    for r in range(rounds):
-        nxt, nxt_path = materialize(_fold_round(live, decided, options), f"settle-round{r + 1}")
-        if decided is not None:
-            changed = (nxt.alias("n").join(decided.alias("o"), "msg_id")
-                       .where(~F.col("n.status").eqNullSafe(F.col("o.status"))
-                              | ~F.col("n.reason").eqNullSafe(F.col("o.reason")))
-                       .limit(1).count())
-            remove_scratch(spark, decided_path)
-            decided, decided_path = nxt, nxt_path
-            if changed == 0:
-                break
-            _log.info("settlement round %d changed decisions", r + 1)
+    decided, path = materialize(_fold_round(live, None, options), "settle-round1")
+    previous = None
+    if mode == "serial":
+        for r in range(2, max_rounds + 1):
+            if options.incremental:
+                payers = _affected_payers(live, previous, decided).persist()
+                if payers.limit(1).count() == 0:
+                    payers.unpersist()
+                    break
+                redone = _fold_round(live, decided, options, payers)
+                kept = decided.join(live.join(payers, "payer", "left_semi").select("msg_id"), "msg_id", "left_anti")
+                nxt, nxt_path = materialize(kept.unionByName(redone), f"settle-round{r}")
+                payers.unpersist()
+            else:
+                nxt, nxt_path = materialize(_fold_round(live, decided, options), f"settle-round{r}")
+                same = (nxt.alias("n").join(decided.alias("o"), "msg_id")
+                        .where(~F.col("n.status").eqNullSafe(F.col("o.status"))
+                               | ~F.col("n.reason").eqNullSafe(F.col("o.reason")))
+                        .limit(1).count()) == 0
+                if same:
+                    remove_scratch(spark, path)
+                    decided, path = nxt, nxt_path
+                    break
+            _log.info("settlement round %d changed decisions", r)
+            if previous is not None:
+                remove_scratch(spark, previous_path)
+            previous, previous_path = decided, path
+            decided, path = nxt, nxt_path
         else:
-            decided, decided_path = nxt, nxt_path
-        if mode == "serial" and r == rounds - 1:
-            raise RoundLimitExceeded(f"no fixpoint after {rounds} rounds")
+            raise RoundLimitExceeded(f"no fixpoint after {max_rounds} rounds")
     result = decided.join(live.select("msg_id", "flow"), "msg_id").select(
         "msg_id", "flow", "status", "reason", "fraud_score")
     return result.unionByName(static)
