@@ -529,7 +529,9 @@ def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = N
     live, _ = materialize(
         ctx.where(F.col("pre_status").isNull() & F.col("pre_reason").isNull()).drop("pre_status", "pre_reason"),
         "settle-input")
+    _log.info("settlement input ready")
     decided, path = materialize(_fold_round(live, None, options), "settle-round1")
+    _log.info("settlement round 1 done")
     previous = None
     if mode == "serial":
         for r in range(2, max_rounds + 1):

@@ -101,7 +101,7 @@ class StreamRun:
     """One run of the consumer over a stored message table, replayed as a file stream."""
 
     def __init__(self, spark: SparkSession, folder: str, flows=pipeline.ALL_FLOWS, files: int = 4,
-                 max_files: int = 1, settings: FraudSettings = DEFAULT_FRAUD):
+                 max_files: int = 2, settings: FraudSettings = DEFAULT_FRAUD):
         self.spark = spark
         self.folder = folder
         base = os.path.join(checkpoint_dir(spark), f"stream-{uuid.uuid4().hex}")
