@@ -17,18 +17,11 @@ from ledgerflow.config import DEFAULT_FRAUD, FraudSettings
 from ledgerflow.functions import rules
 from ledgerflow.operators import fraud
 
-DL = "__dead_letter__"
-
-
 def _acct(accounts: DataFrame, prefix: str) -> DataFrame:
     return accounts.select(*[F.col(c).alias(f"{prefix}_{c}") for c in
                              ("id", "balance", "credit_limit", "active", "account_type")])
 
 
-def _outcome(status_chain, reason_chain):
-    return status_chain, reason_chain
-
-
 def transfer_checks(tr: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transfers with ``status_new`` (null for dead letters) and ``dl_reason``."""
     df = (tr.join(_acct(accounts, "o"), F.col("origin_accounts_id") == F.col("o_id"), "left")

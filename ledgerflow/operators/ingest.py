@@ -74,10 +74,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
                       F.array_sort(F.array_distinct(F.map_keys(F.col("m")))).alias("keys")))
 
 
-def routing_outcomes(routed: DataFrame) -> DataFrame:
-    return routed.select("msg_id", "flow", "reason")
-
-
 def route_by_type(routed: DataFrame) -> DataFrame:
     """Messages per routing outcome (four flows, dead letters by reason)."""
     return routed.groupBy("flow", "reason").agg(F.count(F.lit(1)).alias("messages"))
