@@ -189,8 +189,8 @@ def freeze_propagation(spark: SparkSession, folder: str) -> DataFrame:
     q = frozen.select(F.col("acct").alias("q_acct"), F.col("fz_key").alias("q_key"), F.col("fz_msg").alias("q_msg"))
     j = (rej.join(p, F.col("payer") == F.col("p_acct"), "left")
             .join(q, (F.col("payee") == F.col("q_acct")) & (F.col("payee") != F.col("payer")), "left"))
-    payer_hit = F.struct(F.col("p_key"), F.col("p_msg")) < here
-    payee_hit = F.struct(F.col("q_key"), F.col("q_msg")) < here
+    payer_hit = F.col("p_acct").isNotNull() & (F.struct(F.col("p_key"), F.col("p_msg")) < here)
+    payee_hit = F.col("q_acct").isNotNull() & (F.struct(F.col("q_key"), F.col("q_msg")) < here)
     j = j.withColumn("ph", F.coalesce(payer_hit, F.lit(False))).withColumn("qh", F.coalesce(payee_hit, F.lit(False)))
     return (j.where(F.col("ph") | F.col("qh"))
             .select("msg_id", _flow_name().alias("flow"),
