@@ -211,7 +211,11 @@ def snapshot_vs_serial(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def money_conservation_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Opening and closing totals of accounts and loans after settlement; difference must be 0."""
+    """Opening and closing totals of accounts and loans after settlement.
+
+    The difference is 0 unless accepted payments credited accounts whose balance is null: such a
+    credit cannot land (the balance stays null), so the difference then shows exactly that money.
+    """
     s = Settlement(Batch(spark, folder))
     both = (s.closing_accounts.select(F.lit("account").alias("kind"), "opening", "balance")
             .unionByName(s.closing_loans.select(F.lit("loan").alias("kind"), "opening", "balance")))
@@ -230,7 +234,10 @@ def money_conservation_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per account touched by an accepted ledger row: opening + ledger legs = closing."""
+    """Per account touched by an accepted ledger row: opening + ledger legs = closing.
+
+    An account whose balance is null stays null, and null on both sides counts as a match.
+    """
     s = Settlement(Batch(spark, folder))
     tl = s.transfer_ledger().where(F.col("status") == 1)
     cl = s.card_ledger().where(F.col("status") == 1).join(
@@ -244,5 +251,4 @@ def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     net = legs.groupBy("id").agg(F.sum("v").cast("decimal(28,2)").alias("ledger_net"))
     df = net.join(s.closing_accounts.select("id", "opening", F.col("balance").alias("closing")), "id")
     return df.select("id", "opening", "ledger_net", "closing",
-                     F.coalesce((F.col("opening") + F.col("ledger_net")) == F.col("closing"), F.lit(False))
-                     .alias("matches"))
+                     (F.col("opening") + F.col("ledger_net")).eqNullSafe(F.col("closing")).alias("matches"))

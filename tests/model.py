@@ -257,6 +257,7 @@ class State:
         self.active = {k: bool(a["active"]) for k, a in world.accounts.items()}
         self.loan_bal = {k: l["balance"] for k, l in world.loans.items()}
         self.run_hist = {}
+        self.lost = 0   # accepted credits into accounts whose balance is null
 
 
 def decide(world, st, flow, mid, p, run_velocity=True):
@@ -274,6 +275,8 @@ def decide(world, st, flow, mid, p, run_velocity=True):
         st.bal[p["origin"]] -= p["amount"]
         if st.bal[p["dest"]] is not None:
             st.bal[p["dest"]] += p["amount"]
+        else:
+            st.lost += p["amount"]
         return 1
     if flow == "card_transaction":
         card = world.cards.get(p["card_num"])
@@ -319,6 +322,8 @@ def decide(world, st, flow, mid, p, run_velocity=True):
                     st.bal[payer] -= p["amount"]
                     if st.bal[p["merchant"]] is not None:
                         st.bal[p["merchant"]] += p["amount"]
+                    else:
+                        st.lost += p["amount"]
         if p["ts"] is not None and p["amount"] is not None:
             st.run_hist.setdefault(p["card_num"], []).append((p["ts"], p["amount"]))
         return status

@@ -231,3 +231,105 @@ def test_stock_ticker_daily(odd):
         g = got[k]
         assert g.ticks == len(rs)
         assert (g.open, g.close) == (rs[0].price, rs[-1].price) or math.isnan(rs[0].price) or math.isnan(rs[-1].price)
+
+
+def test_trailing_spend_brute_force(odd):
+    spark, folder, w = odd
+    want = {}
+    for mid, p in w.unprocessed("card_transaction").items():
+        if p["card_num"] is None or p["ts"] is None:
+            continue
+        want[mid] = model.ledger_spend(w, p["card_num"], p["ts"])
+    got = {r.msg_id: (r.recent, r.baseline) for r in q.card_trailing_spend(spark, folder).collect()}
+    assert got == want
+
+
+def test_fraud_components(odd):
+    spark, folder, w = odd
+    rows = {r.msg_id: r for r in q.fraud_score(spark, folder).collect()}
+    for mid, p in w.unprocessed("card_transaction").items():
+        card = w.cards.get(p["card_num"])
+        acct = w.accounts.get(card["account_id"]) if card else None
+        if acct is None or p["amount"] is None or acct["balance"] is None:
+            assert mid not in rows
+            continue
+        avail = model.available(acct["balance"], acct["credit_limit"])
+        base = model.base_score(p, avail)
+        r = rows[mid]
+        assert r.cvc + r.amount + r.location == pytest.approx(base)
+        gated = base > 0.3 or mid % 10 == 0
+        expect_v = model.velocity(*model.ledger_spend(w, p["card_num"], p["ts"])) if gated and p["ts"] else 0.0
+        assert r.velocity == pytest.approx(expect_v)
+        assert r.fraud == (r.score > 1)
+
+
+def test_settlement_audits(odd):
+    spark, folder, w = odd
+    _, state = model.serial(w)
+    audit = st.money_conservation_audit(spark, folder).first()
+    # Credits into accounts whose balance is null cannot land; nothing else may create or destroy money.
+    assert audit.difference == -state.lost
+    assert all(r.matches for r in st.ledger_reconciliation(spark, folder).collect())
+
+
+def test_merchant_daily_settlement(odd):
+    spark, folder, _ = odd
+    acc = [r for r in q.decide_card_payments(spark, folder).collect() if r.status == 1]
+    want = collections.defaultdict(lambda: [0, 0, set()])
+    for r in acc:
+        k = (r.merchant_account_id, r.time_stamp.date() if r.time_stamp else None)
+        want[k][0] += 1
+        want[k][1] += r.transfer_value
+        want[k][2].add(r.card_num)
+    got = {(r.merchant_account_id, r.day): (r.payments, r.amount, r.cards)
+           for r in q.merchant_daily_settlement(spark, folder).collect()}
+    assert got == {k: (v[0], v[1], len(v[2])) for k, v in want.items()}
+
+
+def test_labels_and_summary(odd):
+    spark, folder, w = odd
+    snap = _snapshot_all(w)
+    counts = collections.Counter((f, s) for f, s in snap.values())
+    for mid, p in w.unprocessed("stock").items():
+        s = model.clean_tick(p)
+        if not isinstance(s, tuple):
+            counts[("stock", s)] += 1
+    got = {(r.flow, r.status): r.rows for r in q.status_labels(spark, folder).collect()}
+    assert got == dict(counts)
+    assert all(r.label is not None for r in q.status_labels(spark, folder).collect())
+    total = sum(r.rows for r in q.decision_summary(spark, folder).collect())
+    assert total == sum(counts.values())
+
+
+def test_alerts_and_frozen_report(odd):
+    spark, folder, w = odd
+    flagged = [r for r in q.decide_card_payments(spark, folder).collect() if r.status == -8]
+    alerts = {r.msg_id: r for r in q.fraud_alert_outbox(spark, folder).collect()}
+    for r in flagged:
+        acct = w.cards[r.card_num]["account_id"]
+        owner = w.users.get(w.accounts[acct]["users_id"])
+        ok = owner is not None and owner["email"] not in (None, "")
+        assert (r.msg_id in alerts) == ok
+        if ok:
+            a = alerts[r.msg_id]
+            assert a.recipient == owner["email"] and a.account_id == acct
+            assert str(r.transfer_value) in a.body and a.alert_date in a.body and str(acct) in a.body
+    report = {r.account_id: r for r in q.frozen_accounts_report(spark, folder).collect()}
+    per_acct = collections.defaultdict(list)
+    for r in flagged:
+        per_acct[w.cards[r.card_num]["account_id"]].append(r)
+    assert set(report) == set(per_acct)
+    for acct, rs in per_acct.items():
+        first = min(rs, key=lambda r: (r.time_stamp is None, r.time_stamp or dt.datetime.min, r.msg_id))
+        assert report[acct].first_msg_id == first.msg_id and report[acct].flagged == len(rs)
+
+
+def test_stream_side_tables(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    from ledgerflow.plans import streams
+    w = model.World(folder)
+    dead = {r.msg_id: r.reason for r in streams.stream_dead_letters(spark, folder).collect()}
+    assert dead == {m: reason for m, (flow, reason) in w.routed.items() if flow == "dead_letter"}
+    counts = {(r.flow, r.outcome, r.status): r.messages for r in streams.stream_decision_counts(spark, folder).collect()}
+    outcomes, _ = model.arrival_outcomes(w)
+    assert counts == dict(collections.Counter(outcomes.values()))
