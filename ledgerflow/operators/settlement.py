@@ -78,7 +78,12 @@ _NULLABLE = {"amount_c": "amount_null", "bal_c": "bal_null", "loan_bal_c": "loan
 FOLD_OUTPUT = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("status", T.IntegerType()),
     T.StructField("reason", T.StringType()), T.StructField("fraud_score", T.DoubleType()),
+    # Passed through so the next round finds cross-account effects without joining back.
+    T.StructField("flow", T.IntegerType()), T.StructField("order_key", T.LongType()),
+    T.StructField("payer", T.LongType()), T.StructField("payee", T.LongType()),
+    T.StructField("loan_id", T.LongType()), T.StructField("amount_c", T.LongType()),
 ])
+PASS_THROUGH = ["flow", "order_key", "payer", "payee", "loan_id", "amount_c"]
 
 
 @dataclass(frozen=True)
@@ -297,6 +302,7 @@ def make_fold(options: FoldOptions):
             out_status = []
             out_reason = []
             out_score = []
+            out_rows = []
             for i in range(n):
                 p = int(cols["payer"][i])
                 if p != payer:
@@ -388,15 +394,22 @@ def make_fold(options: FoldOptions):
                             h = cards[cn] = _CardHistory()
                         h.add(int(cols["ts"][i]), amount)
                 out_id.append(int(cols["msg_id"][i]))
+                out_rows.append(i)
                 out_status.append(status)
                 out_reason.append(reason)
                 out_score.append(score)
-            yield pd.DataFrame({
+            idx = np.array(out_rows, dtype="int64")
+            frame = pd.DataFrame({
                 "msg_id": np.array(out_id, dtype="int64"),
                 "status": pd.array(out_status, dtype="Int32"),
                 "reason": pd.array(out_reason, dtype="string"),
-                "score": pd.array(out_score, dtype="Float64"),
-            }).rename(columns={"score": "fraud_score"})
+                "fraud_score": pd.array(out_score, dtype="Float64"),
+            })
+            for c in PASS_THROUGH:
+                frame[c] = cols[c][idx] if n else cols[c][:0]
+            frame["amount_c"] = pd.array(np.where(amount_null[idx], None, frame["amount_c"]) if n else [],
+                                         dtype="Int64")
+            yield frame
 
     return fold
 
@@ -415,18 +428,15 @@ def _fold_rows(ctx: DataFrame, decided: DataFrame | None) -> DataFrame:
     msgs = ctx.withColumn("kind", F.lit(ROW_MESSAGE))
     if decided is None:
         return msgs.withColumn("payee_frozen", F.lit(False)).withColumn("loan_ext_c", F.lit(0).cast("long"))
-    d = ctx.select("msg_id", "flow", "order_key", "payer", "payee", "loan_id", "amount_c").join(
-        decided.where(F.col("status").isin(config.ACCEPTED, config.POTENTIAL_FRAUD)).select("msg_id", "status"),
-        "msg_id")
+    d = decided.where(F.col("status").isin(config.ACCEPTED, config.POTENTIAL_FRAUD))
     accepted = d.where(F.col("status") == config.ACCEPTED)
     credits = (accepted.where((F.col("flow") != FLOW_LOAN) & (F.col("payee") != F.col("payer")))
                .select(F.lit(ROW_CREDIT).alias("kind"), "msg_id", "order_key",
                        F.col("payee").alias("payer"), "amount_c"))
     # Repayments of the same loan by other payers before each loan message.
-    loans = (ctx.where(F.col("flow") == FLOW_LOAN).select("msg_id", "loan_id", "payer", "order_key")
-             .join(accepted.where(F.col("flow") == FLOW_LOAN).select("msg_id", F.col("amount_c").alias("v")),
-                   "msg_id", "left")
-             .withColumn("v", F.coalesce(F.col("v"), F.lit(0))))
+    loans = (decided.where(F.col("flow") == FLOW_LOAN)
+             .select("msg_id", "loan_id", "payer", "order_key",
+                     F.when(F.col("status") == config.ACCEPTED, F.col("amount_c")).otherwise(F.lit(0)).alias("v")))
     w_all = Window.partitionBy("loan_id").orderBy("order_key", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
     w_own = Window.partitionBy("loan_id", "payer").orderBy("order_key", "msg_id").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -480,19 +490,20 @@ def _affected_payers(ctx: DataFrame, before: DataFrame | None, after: DataFrame)
     fraud decision can move the payer's freeze, which payers paying that account see; a flipped
     loan repayment changes what other payers of the loan see.
     """
-    flags = after.select("msg_id", (F.col("status") == config.ACCEPTED).alias("acc"),
-                         (F.col("status") == config.POTENTIAL_FRAUD).alias("frd"))
+    flags = after.select("msg_id", "flow", "payer", "payee", "loan_id",
+                         F.coalesce(F.col("status") == config.ACCEPTED, F.lit(False)).alias("acc"),
+                         F.coalesce(F.col("status") == config.POTENTIAL_FRAUD, F.lit(False)).alias("frd"))
     if before is None:
         diff = flags.where(F.col("acc") | F.col("frd")).select(
-            "msg_id", F.col("acc").alias("acc_flip"), F.col("frd").alias("frd_flip"))
+            "flow", "payer", "payee", "loan_id", F.col("acc").alias("acc_flip"), F.col("frd").alias("frd_flip"))
     else:
-        old = before.select("msg_id", (F.col("status") == config.ACCEPTED).alias("acc0"),
-                            (F.col("status") == config.POTENTIAL_FRAUD).alias("frd0"))
+        old = before.select("msg_id", F.coalesce(F.col("status") == config.ACCEPTED, F.lit(False)).alias("acc0"),
+                            F.coalesce(F.col("status") == config.POTENTIAL_FRAUD, F.lit(False)).alias("frd0"))
         diff = (flags.join(old, "msg_id")
-                .select("msg_id", (~F.col("acc").eqNullSafe(F.col("acc0"))).alias("acc_flip"),
-                        (~F.col("frd").eqNullSafe(F.col("frd0"))).alias("frd_flip"))
+                .select("flow", "payer", "payee", "loan_id", (F.col("acc") != F.col("acc0")).alias("acc_flip"),
+                        (F.col("frd") != F.col("frd0")).alias("frd_flip"))
                 .where(F.col("acc_flip") | F.col("frd_flip")))
-    d = diff.join(ctx.select("msg_id", "flow", "payer", "payee", "loan_id"), "msg_id")
+    d = diff
     credited = d.where(F.col("acc_flip") & (F.col("flow") != FLOW_LOAN) & (F.col("payee") != F.col("payer"))) \
         .select(F.col("payee").alias("payer"))
     frozen = d.where(F.col("frd_flip")).select(F.col("payer").alias("payee")).distinct()
@@ -509,13 +520,14 @@ class RoundLimitExceeded(RuntimeError):
 
 
 def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None,
-           max_rounds: int = 64) -> DataFrame:
+           max_rounds: int = 64, ctx_is_materialized: bool = False) -> DataFrame:
     """Decide money messages in order.
 
     ``ctx`` comes from ``money_context``. Returns ``msg_id, flow, status, reason, fraud_score``
     for every message of ``ctx``: recorded ones have a status, dead letters a reason.
     ``mode``: ``serial`` (every earlier decision of any account) or ``ordered`` (only the
     payer's own earlier decisions; incoming effects stay at opening state).
+    ``ctx_is_materialized`` says ``ctx`` is already a written table, so it is not written again.
 
     After the first round only payers whose incoming effects changed are folded again, so
     later rounds shuffle and decide a shrinking part of the batch. The run stops when no
@@ -526,9 +538,9 @@ def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = N
     static = ctx.where(F.col("pre_status").isNotNull() | F.col("pre_reason").isNotNull()).select(
         "msg_id", "flow", F.col("pre_status").alias("status"), F.col("pre_reason").alias("reason"),
         F.lit(None).cast("double").alias("fraud_score"))
-    live, _ = materialize(
-        ctx.where(F.col("pre_status").isNull() & F.col("pre_reason").isNull()).drop("pre_status", "pre_reason"),
-        "settle-input")
+    live = ctx.where(F.col("pre_status").isNull() & F.col("pre_reason").isNull()).drop("pre_status", "pre_reason")
+    if not ctx_is_materialized:
+        live, _ = materialize(live, "settle-input")
     _log.info("settlement input ready")
     decided, path = materialize(_fold_round(live, None, options), "settle-round1")
     _log.info("settlement round 1 done")
@@ -561,6 +573,5 @@ def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = N
             decided, path = nxt, nxt_path
         else:
             raise RoundLimitExceeded(f"no fixpoint after {max_rounds} rounds")
-    result = decided.join(live.select("msg_id", "flow"), "msg_id").select(
-        "msg_id", "flow", "status", "reason", "fraud_score")
+    result = decided.select("msg_id", "flow", "status", "reason", "fraud_score")
     return result.unionByName(static)

@@ -57,16 +57,18 @@ class Settlement:
 
     @cached_property
     def context(self) -> DataFrame:
+        """The fold's view of every unprocessed money message, written once and reused."""
         tr, cp, lp = self._inputs()
         b = self.b
-        return settlement.money_context(tr, cp, lp, b.t.accounts, b.t.cards, b.t.loans, b.t.card_transactions,
-                                        order_time=self.order_time, settings=b.settings,
-                                        null_time_is_dead=(self.mode != "ordered"))
+        ctx = settlement.money_context(tr, cp, lp, b.t.accounts, b.t.cards, b.t.loans, b.t.card_transactions,
+                                       order_time=self.order_time, settings=b.settings,
+                                       null_time_is_dead=(self.mode != "ordered"))
+        return materialize(ctx, "settle-context")[0]
 
     @cached_property
     def decisions(self) -> DataFrame:
         """``msg_id, flow, status, reason, fraud_score`` for every unprocessed money message."""
-        return materialize(settlement.settle(self.context, self.mode), "settled")[0]
+        return materialize(settlement.settle(self.context, self.mode, ctx_is_materialized=True), "settled")[0]
 
     @cached_property
     def recorded(self) -> DataFrame:
