@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.config import DEFAULT_FRAUD, MICROS_PER_DAY, FraudSettings
+from ledgerflow.config import DEFAULT_FRAUD, FraudSettings
 from ledgerflow.functions import rules
 from ledgerflow.operators import fraud
 
@@ -34,13 +34,8 @@ def backtest_signals(ledger: DataFrame, disputes: DataFrame, cards: DataFrame, a
     # Ledger-wide per-row look-backs: window sums over the card's rows by event time.
     hist = ledger.where(F.col("card_num").isNotNull() & F.col("time_stamp").isNotNull()).select(
         "id", "card_num", F.unix_micros("time_stamp").alias("t"), "transfer_value")
-    w = Window.partitionBy("card_num").orderBy("t")
-    d3, d33 = s.recent_days * MICROS_PER_DAY, s.baseline_days * MICROS_PER_DAY
-    looks = hist.select(
-        "id",
-        (F.coalesce(F.sum("transfer_value").over(w.rangeBetween(-d3 + 1, Window.unboundedFollowing)), F.lit(0))
-         - F.coalesce(F.col("transfer_value"), F.lit(0))).alias("recent"),
-        F.sum("transfer_value").over(w.rangeBetween(-d33, -d3)).alias("baseline"))
+    looks = fraud.look_back_sums(hist, "card_num", "t", "transfer_value", s, exclude_self=True).select(
+        "id", "recent", "baseline")
     looks = looks.join(labels.select("id"), "id", "left_semi")
     acct = accounts.select(F.col("id").alias("a_id"), F.col("balance").alias("a_balance"),
                            F.col("credit_limit").alias("a_limit"))

@@ -45,14 +45,42 @@ def trailing_spend(payments: DataFrame, ledger: DataFrame, settings: FraudSettin
             .select(F.lit(None).cast("long").alias("msg_id"), "card_num",
                     _micros(F.col("time_stamp")).alias("t"), F.col("transfer_value").alias("v")))
     both = probes.unionByName(hist)
-    w = Window.partitionBy("card_num").orderBy("t")
+    sums = look_back_sums(both, "card_num", "t", "v", settings)
+    return (sums.select("msg_id", "card_num", "recent", "baseline")
+                .where(F.col("msg_id").isNotNull()))
+
+
+def look_back_sums(df: DataFrame, key: str, t: str, v: str, settings: FraudSettings = DEFAULT_FRAUD,
+                   exclude_self: bool = False) -> DataFrame:
+    """Add ``recent`` (rows of the key with time > t - 3d) and ``baseline`` (t - 33d <= time <= t - 3d).
+
+    Both come from frames that start at the partition's first row, which Spark
+    evaluates incrementally in one pass, and from the partition total; a frame
+    ending after the current row would be re-aggregated for every row and grow
+    quadratically on a busy card. Sums over no non-null amount are null.
+    ``exclude_self`` removes the row's own amount from ``recent``.
+    """
     d3 = settings.recent_days * MICROS_PER_DAY
     d33 = settings.baseline_days * MICROS_PER_DAY
-    recent = F.sum("v").over(w.rangeBetween(-d3 + 1, Window.unboundedFollowing))
-    baseline = F.sum("v").over(w.rangeBetween(-d33, -d3))
-    return (both.select("msg_id", "card_num", recent.cast("decimal(28,2)").alias("recent"),
-                        baseline.cast("decimal(28,2)").alias("baseline"))
-                .where(F.col("msg_id").isNotNull()))
+    w = Window.partitionBy(key).orderBy(t)
+    whole = Window.partitionBy(key)
+    upto3 = w.rangeBetween(Window.unboundedPreceding, -d3)
+    before33 = w.rangeBetween(Window.unboundedPreceding, -d33 - 1)
+    zero = F.lit(0)
+    out = (df.withColumn("__sum_all", F.coalesce(F.sum(v).over(whole), zero))
+             .withColumn("__n_all", F.count(v).over(whole))
+             .withColumn("__sum3", F.coalesce(F.sum(v).over(upto3), zero))
+             .withColumn("__n3", F.count(v).over(upto3))
+             .withColumn("__sum33", F.coalesce(F.sum(v).over(before33), zero))
+             .withColumn("__n33", F.count(v).over(before33)))
+    own_sum = F.coalesce(F.col(v), zero) if exclude_self else zero
+    own_n = F.col(v).isNotNull().cast("long") if exclude_self else zero
+    n_recent = F.col("__n_all") - F.col("__n3") - own_n
+    n_base = F.col("__n3") - F.col("__n33")
+    return (out.withColumn("recent", F.when(n_recent > 0, F.col("__sum_all") - F.col("__sum3") - own_sum)
+                           .cast("decimal(28,2)"))
+               .withColumn("baseline", F.when(n_base > 0, F.col("__sum3") - F.col("__sum33")).cast("decimal(28,2)"))
+               .drop("__sum_all", "__n_all", "__sum3", "__n3", "__sum33", "__n33"))
 
 
 def history_in_range(payments: DataFrame, ledger: DataFrame, settings: FraudSettings = DEFAULT_FRAUD) -> DataFrame:
