@@ -34,7 +34,7 @@ def backtest_signals(ledger: DataFrame, disputes: DataFrame, cards: DataFrame, a
     # Ledger-wide per-row look-backs: window sums over the card's rows by event time.
     hist = ledger.where(F.col("card_num").isNotNull() & F.col("time_stamp").isNotNull()).select(
         "id", "card_num", F.unix_micros("time_stamp").alias("t"), "transfer_value")
-    looks = fraud.look_back_sums(hist, "card_num", "t", "transfer_value", s, exclude_self=True).select(
+    looks = fraud.look_back_sums(hist, "card_num", "t", "transfer_value", "id", s, exclude_self=True).select(
         "id", "recent", "baseline")
     looks = looks.join(labels.select("id"), "id", "left_semi")
     acct = accounts.select(F.col("id").alias("a_id"), F.col("balance").alias("a_balance"),

@@ -45,42 +45,71 @@ def trailing_spend(payments: DataFrame, ledger: DataFrame, settings: FraudSettin
             .select(F.lit(None).cast("long").alias("msg_id"), "card_num",
                     _micros(F.col("time_stamp")).alias("t"), F.col("transfer_value").alias("v")))
     both = probes.unionByName(hist)
-    sums = look_back_sums(both, "card_num", "t", "v", settings)
+    sums = look_back_sums(both, "card_num", "t", "v", "msg_id", settings)
     return (sums.select("msg_id", "card_num", "recent", "baseline")
                 .where(F.col("msg_id").isNotNull()))
 
 
-def look_back_sums(df: DataFrame, key: str, t: str, v: str, settings: FraudSettings = DEFAULT_FRAUD,
+def look_back_sums(df: DataFrame, key: str, t: str, v: str, row_id: str, settings: FraudSettings = DEFAULT_FRAUD,
                    exclude_self: bool = False) -> DataFrame:
     """Add ``recent`` (rows of the key with time > t - 3d) and ``baseline`` (t - 33d <= time <= t - 3d).
 
-    Both come from frames that start at the partition's first row, which Spark
-    evaluates incrementally in one pass, and from the partition total; a frame
-    ending after the current row would be re-aggregated for every row and grow
-    quadratically on a busy card. Sums over no non-null amount are null.
-    ``exclude_self`` removes the row's own amount from ``recent``.
+    Both are differences of prefix sums ``S(x)`` = amounts of the key with time <= x, taken at
+    x = t - 3d and x = t - 33d - 1us, and of the key's total. A prefix sum is split in two
+    levels so that a very busy key is spread over its days: the sum of whole earlier days
+    (a running sum over one small row per key and day) plus the running sum within x's day.
+    Rows with a null amount count as no row; sums over no amount are null.
+    ``row_id`` identifies the rows that get sums (unique where non-null; rows with a null
+    ``row_id`` only contribute history). ``exclude_self`` removes the row's own amount from ``recent``.
     """
     d3 = settings.recent_days * MICROS_PER_DAY
     d33 = settings.baseline_days * MICROS_PER_DAY
-    w = Window.partitionBy(key).orderBy(t)
-    whole = Window.partitionBy(key)
-    upto3 = w.rangeBetween(Window.unboundedPreceding, -d3)
-    before33 = w.rangeBetween(Window.unboundedPreceding, -d33 - 1)
+    rows = df.withColumn("__row", F.col(row_id))
+    hist = rows.where(F.col(v).isNotNull()).select(
+        F.col(key).alias("__k"), F.col(t).alias("__x"), F.col(v).alias("__v"), F.lit(0).alias("__probe"),
+        F.lit(None).cast("long").alias("__row"), F.lit(0).alias("__which"))
+    points = rows.where(F.col("__row").isNotNull()).select(F.col(key).alias("__k"), "__row",
+                                                           F.col(t).alias("__t")).select(
+        "__k", "__row", F.explode(F.array(
+            F.struct(F.lit(1).alias("which"), (F.col("__t") - F.lit(d3)).alias("x")),
+            F.struct(F.lit(2).alias("which"), (F.col("__t") - F.lit(d33 + 1)).alias("x")))).alias("__p"))
+    probes = points.select("__k", F.col("__p.x").alias("__x"), F.lit(None).cast(df.schema[v].dataType).alias("__v"),
+                           F.lit(1).alias("__probe"), "__row", F.col("__p.which").alias("__which"))
+    both = hist.unionByName(probes).withColumn("__day", F.floor(F.col("__x") / F.lit(MICROS_PER_DAY)))
     zero = F.lit(0)
-    out = (df.withColumn("__sum_all", F.coalesce(F.sum(v).over(whole), zero))
-             .withColumn("__n_all", F.count(v).over(whole))
-             .withColumn("__sum3", F.coalesce(F.sum(v).over(upto3), zero))
-             .withColumn("__n3", F.count(v).over(upto3))
-             .withColumn("__sum33", F.coalesce(F.sum(v).over(before33), zero))
-             .withColumn("__n33", F.count(v).over(before33)))
+    # Within one (key, day): amounts up to and including x (history sorts before a probe at the same time).
+    w_in = (Window.partitionBy("__k", "__day").orderBy("__x", "__probe")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = (both.withColumn("__s_in", F.coalesce(F.sum("__v").over(w_in), zero))
+                  .withColumn("__n_in", F.count("__v").over(w_in))
+                  .where(F.col("__probe") == 1))
+    # Whole days before x's day: one row per (key, day), cumulated per key.
+    days = both.groupBy("__k", "__day").agg(F.coalesce(F.sum("__v"), zero).alias("__s_day"),
+                                              F.count("__v").alias("__n_day"))
+    w_days = Window.partitionBy("__k").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("__k", "__day", F.coalesce(F.sum("__s_day").over(w_days), zero).alias("__s_before"),
+                       F.coalesce(F.sum("__n_day").over(w_days), zero).alias("__n_before"))
+    totals = hist.groupBy("__k").agg(F.sum("__v").alias("__s_all"), F.count("__v").alias("__n_all"))
+    prefix = (within.join(days, ["__k", "__day"])
+              .select("__row", "__which", (F.col("__s_before") + F.col("__s_in")).alias("__s"),
+                      (F.col("__n_before") + F.col("__n_in")).alias("__n")))
+    wide = (prefix.groupBy("__row")
+            .agg(F.max(F.when(F.col("__which") == 1, F.col("__s"))).alias("__s3"),
+                 F.max(F.when(F.col("__which") == 1, F.col("__n"))).alias("__n3"),
+                 F.max(F.when(F.col("__which") == 2, F.col("__s"))).alias("__s33"),
+                 F.max(F.when(F.col("__which") == 2, F.col("__n"))).alias("__n33")))
+    out = (rows.join(wide, "__row", "left")
+               .join(totals.withColumnRenamed("__k", key), key, "left"))
     own_sum = F.coalesce(F.col(v), zero) if exclude_self else zero
     own_n = F.col(v).isNotNull().cast("long") if exclude_self else zero
-    n_recent = F.col("__n_all") - F.col("__n3") - own_n
-    n_base = F.col("__n3") - F.col("__n33")
-    return (out.withColumn("recent", F.when(n_recent > 0, F.col("__sum_all") - F.col("__sum3") - own_sum)
-                           .cast("decimal(28,2)"))
-               .withColumn("baseline", F.when(n_base > 0, F.col("__sum3") - F.col("__sum33")).cast("decimal(28,2)"))
-               .drop("__sum_all", "__n_all", "__sum3", "__n3", "__sum33", "__n33"))
+    s_all, n_all = F.coalesce(F.col("__s_all"), zero), F.coalesce(F.col("__n_all"), zero)
+    s3, n3 = F.coalesce(F.col("__s3"), zero), F.coalesce(F.col("__n3"), zero)
+    s33, n33 = F.coalesce(F.col("__s33"), zero), F.coalesce(F.col("__n33"), zero)
+    n_recent = n_all - n3 - own_n
+    n_base = n3 - n33
+    return (out.withColumn("recent", F.when(n_recent > 0, s_all - s3 - own_sum).cast("decimal(28,2)"))
+               .withColumn("baseline", F.when(n_base > 0, s3 - s33).cast("decimal(28,2)"))
+               .drop("__row", "__s3", "__n3", "__s33", "__n33", "__s_all", "__n_all"))
 
 
 def history_in_range(payments: DataFrame, ledger: DataFrame, settings: FraudSettings = DEFAULT_FRAUD) -> DataFrame:
