@@ -333,3 +333,18 @@ def test_stream_side_tables(spark, data_dir):
     counts = {(r.flow, r.outcome, r.status): r.messages for r in streams.stream_decision_counts(spark, folder).collect()}
     outcomes, _ = model.arrival_outcomes(w)
     assert counts == dict(collections.Counter(outcomes.values()))
+
+
+def test_look_back_plans_agree(odd):
+    spark, folder, _ = odd
+    from ledgerflow.config import DEFAULT_FRAUD
+    from ledgerflow.operators import fraud
+    from pyspark.sql import functions as F
+    ledger = spark.read.parquet(f"{folder}/card_transactions.parquet").where(
+        F.col("card_num").isNotNull() & F.col("time_stamp").isNotNull()).select(
+        "id", "card_num", F.unix_micros("time_stamp").alias("t"), "transfer_value")
+    a = fraud._look_back_one_window(ledger, "card_num", "t", "transfer_value", DEFAULT_FRAUD, True)
+    b = fraud._look_back_by_day(ledger, "card_num", "t", "transfer_value", "id", DEFAULT_FRAUD, True)
+    got_a = {r.id: (r.recent, r.baseline) for r in a.collect()}
+    got_b = {r.id: (r.recent, r.baseline) for r in b.collect()}
+    assert got_a == got_b
