@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: For comparing words only: ASCII punctuation separates words as white space does.
+_PUNCTUATION = _SPACE.copy()
+_PUNCTUATION[:48] = _PUNCTUATION[58:65] = _PUNCTUATION[91:97] = _PUNCTUATION[123:128] = True
 _MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD2 = np.uint64(0xD6E8FEB86659FD93)
@@ -34,7 +38,7 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES):
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
-    sizes = np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     first = 0
     while first < len(texts):
         done = sizes[first - 1] if first else 0
@@ -43,10 +47,11 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES):
         first = last
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a large_string array without nulls.
 
-    Returns the hashes of all words in order, and for each text the index of its first word (one
+    Without ``punctuation``, ASCII punctuation and control characters separate words too. Returns the
+    hashes of all words in order, and for each text the index of its first word (one
     more entry at the end holds the total).
     """
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -54,7 +59,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = np.zeros(high - low + 8, dtype=np.uint8)
     if high > low:
         data[:-8] = _LOWER[np.frombuffer(texts.buffers()[2], dtype=np.uint8)[low:high]]
-    solid = ~_SPACE[data[:-8]]
+    solid = ~(_SPACE if punctuation else _PUNCTUATION)[data[:-8]]
     begins = np.zeros(high - low + 1, dtype=bool)
     begins[offsets - low] = True
     edge = np.ones(high - low + 1, dtype=bool)
