@@ -14,7 +14,10 @@ from ledgerflow.llm.language_id import predict_languages
 from ledgerflow.llm.line_dedup import drop_repeated_lines
 from ledgerflow.llm.merkle import fingerprint_edits
 from ledgerflow.llm.mixture import mix_sources
+from ledgerflow.llm.packing import pack_documents
+from ledgerflow.llm.page_text import extract_pages
 from ledgerflow.llm.sharding import shard_by_bytes
+from ledgerflow.llm.surrogates import replace_personal_data
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,3 +58,23 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(_table(spark, folder, "pages"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates.
+
+    The key comes from the session's ``spark.ledgerflow.surrogates.key``. Without it, a fixed key
+    makes the surrogates repeatable but not secret.
+    """
+    key = spark.conf.get("spark.ledgerflow.surrogates.key", "not secret")
+    return replace_personal_data(_table(spark, folder, "documents"), key.encode())
+
+
+def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids, packed into rows of 2048."""
+    return pack_documents(_table(spark, folder, "documents"))
