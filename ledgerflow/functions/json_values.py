@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 # Event-time layout: date, space or T, time, 0 to 6 fractional digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-DIGITS_PATTERN = r"^[0-9]+$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def decode(raw: Column) -> Column:
-    """JSON object text to ``map<string, variant>``; null when not a JSON object."""
-    return F.from_json(raw, "map<string,variant>", JSON_OPTIONS)
+    """JSON object text to ``map<string, variant>``; null when the whole text is not one JSON object.
+
+    The text is parsed as a member of an object that ends in a mark. The parser stops at the first
+    complete value, so without the mark any text could follow the message unnoticed.
+    """
+    whole = F.from_json(F.concat(F.lit('{"message":'), raw, F.lit(',"end":1}')),
+                        "message map<string,variant>, end int", JSON_OPTIONS)
+    return F.get(F.filter(F.array(whole), lambda x: x["end"] == 1), F.lit(0))["message"]
 
 
 def kind(v: Column) -> Column:
@@ -34,9 +40,8 @@ def is_string(v: Column) -> Column:
 
 
 def is_integer(v: Column) -> Column:
-    """An integral JSON literal (no fraction or exponent)."""
-    k = kind(v)
-    return (k == F.lit("BIGINT")) | k.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    """An integral JSON literal (no fraction or exponent) that fits 64 bits; ``12.0`` is none."""
+    return kind(v) == F.lit("BIGINT")
 
 
 def is_number(v: Column) -> Column:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow import config
 
-EXPIRY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?$"
+EXPIRY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?\z"
+
+# Stands for an issued PIN that is out of range; supplied PINs are never this.
+UNMATCHED_PIN = -2147483648
 
 
 def available_funds(balance: Column, credit_limit: Column) -> Column:
@@ -30,9 +33,11 @@ def supplied(code: Column) -> Column:
 
 
 def card_pin(pin_text: Column) -> Column:
-    """The issued PIN as an integer; null when the card has none ('', '\\N', null, all zeros)."""
-    value = F.when(pin_text.rlike(r"^[0-9]+$"), pin_text.try_cast("int"))
-    return F.when(value != 0, value)
+    """The issued PIN as an integer; null when the card has none ('', '\\N', null, all zeros).
+
+    A PIN too long to be supplied is still a PIN: it becomes one that no payment can match.
+    """
+    return F.when(pin_text.rlike(r"^0*[1-9][0-9]*\z"), F.coalesce(pin_text.try_cast("int"), F.lit(UNMATCHED_PIN)))
 
 
 def parse_expiry(exp_text: Column) -> Column:

@@ -50,52 +50,8 @@ def trailing_spend(payments: DataFrame, ledger: DataFrame, settings: FraudSettin
                 .where(F.col("msg_id").isNotNull()))
 
 
-# A key with at most this many history rows is summed in one window task; beyond it, split by day.
-ONE_TASK_ROWS = 1_000_000
-
-
 def look_back_sums(df: DataFrame, key: str, t: str, v: str, row_id: str, settings: FraudSettings = DEFAULT_FRAUD,
                    exclude_self: bool = False) -> DataFrame:
-    """Add ``recent`` and ``baseline`` look-back sums per row (see ``_look_back_by_day``).
-
-    The busiest key's row count is measured first: when every key fits one task the sums come
-    from one window pass per key, otherwise from the day-split plan that spreads a hot key.
-    """
-    largest = (df.where(F.col(v).isNotNull()).groupBy(key).count().agg(F.max("count")).first()[0]) or 0
-    if largest <= ONE_TASK_ROWS:
-        return _look_back_one_window(df, key, t, v, settings, exclude_self)
-    return _look_back_by_day(df, key, t, v, row_id, settings, exclude_self)
-
-
-def _look_back_one_window(df: DataFrame, key: str, t: str, v: str, settings: FraudSettings,
-                          exclude_self: bool) -> DataFrame:
-    """Look-back sums from frames that start at the key's first row (evaluated incrementally in one
-    pass) and from the key's total; no frame ends after the current row, so the work stays linear."""
-    d3 = settings.recent_days * MICROS_PER_DAY
-    d33 = settings.baseline_days * MICROS_PER_DAY
-    w = Window.partitionBy(key).orderBy(t)
-    whole = Window.partitionBy(key)
-    upto3 = w.rangeBetween(Window.unboundedPreceding, -d3)
-    before33 = w.rangeBetween(Window.unboundedPreceding, -d33 - 1)
-    zero = F.lit(0)
-    out = (df.withColumn("__sum_all", F.coalesce(F.sum(v).over(whole), zero))
-             .withColumn("__n_all", F.count(v).over(whole))
-             .withColumn("__sum3", F.coalesce(F.sum(v).over(upto3), zero))
-             .withColumn("__n3", F.count(v).over(upto3))
-             .withColumn("__sum33", F.coalesce(F.sum(v).over(before33), zero))
-             .withColumn("__n33", F.count(v).over(before33)))
-    own_sum = F.coalesce(F.col(v), zero) if exclude_self else zero
-    own_n = F.col(v).isNotNull().cast("long") if exclude_self else zero
-    n_recent = F.col("__n_all") - F.col("__n3") - own_n
-    n_base = F.col("__n3") - F.col("__n33")
-    return (out.withColumn("recent", F.when(n_recent > 0, F.col("__sum_all") - F.col("__sum3") - own_sum)
-                           .cast("decimal(28,2)"))
-               .withColumn("baseline", F.when(n_base > 0, F.col("__sum3") - F.col("__sum33")).cast("decimal(28,2)"))
-               .drop("__sum_all", "__n_all", "__sum3", "__n3", "__sum33", "__n33"))
-
-
-def _look_back_by_day(df: DataFrame, key: str, t: str, v: str, row_id: str, settings: FraudSettings,
-                      exclude_self: bool) -> DataFrame:
     """Add ``recent`` (rows of the key with time > t - 3d) and ``baseline`` (t - 33d <= time <= t - 3d).
 
     Both are differences of prefix sums ``S(x)`` = amounts of the key with time <= x, taken at

@@ -47,8 +47,8 @@ def route(unique: DataFrame) -> DataFrame:
     ``type_value``, ``flow`` (the type, or ``dead_letter``) and ``reason``
     (malformed, no_type, unknown_type, missing_keys; null when routed).
     """
-    m = J.decode(F.col("raw"))
-    df = unique.withColumn("m", m)
+    # As the output of a generator the decoded map is computed once; filters cannot copy the parse.
+    df = unique.select("*", F.explode(F.array(J.decode(F.col("raw")))).alias("m"))
     tv = J.type_value(F.col("m"))
     known = tv.isin(*config.FLOWS)
     missing = F.size(F.array_except(_required_keys_for(tv), F.map_keys(F.col("m")))) > 0
@@ -68,7 +68,7 @@ def ingest(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """``msg_id, type_value, keys`` for every message whose text is a JSON object."""
-    df = unique_messages(messages).withColumn("m", J.decode(F.col("raw")))
+    df = unique_messages(messages).select("msg_id", F.explode(F.array(J.decode(F.col("raw")))).alias("m"))
     return (df.where(F.col("m").isNotNull())
               .select("msg_id", J.type_value(F.col("m")).alias("type_value"),
                       F.array_sort(F.array_distinct(F.map_keys(F.col("m")))).alias("keys")))

@@ -515,12 +515,8 @@ def _affected_payers(ctx: DataFrame, before: DataFrame | None, after: DataFrame)
     return credited.unionByName(paying_frozen).unionByName(loan_payers).distinct()
 
 
-class RoundLimitExceeded(RuntimeError):
-    pass
-
-
 def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None,
-           max_rounds: int = 64, ctx_is_materialized: bool = False) -> DataFrame:
+           ctx_is_materialized: bool = False) -> DataFrame:
     """Decide money messages in order.
 
     ``ctx`` comes from ``money_context``. Returns ``msg_id, flow, status, reason, fraud_score``
@@ -529,49 +525,50 @@ def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = N
     payer's own earlier decisions; incoming effects stay at opening state).
     ``ctx_is_materialized`` says ``ctx`` is already a written table, so it is not written again.
 
-    After the first round only payers whose incoming effects changed are folded again, so
-    later rounds shuffle and decide a shrinking part of the batch. The run stops when no
-    payer is affected, which is the fixpoint.
+    The first serial round assumes that every message is accepted, so chains of accepted payments
+    settle at once however long they are. Later rounds fold only payers whose incoming effects
+    changed. Each round settles at least the earliest decision that was still wrong, so the run ends
+    by itself, when no payer is affected: the fixpoint of a single-threaded run.
     """
     spark = ctx.sparkSession
-    options = options or FoldOptions(run_velocity=(mode == "serial"))
+    serial = mode == "serial"
+    options = options or FoldOptions(run_velocity=serial)
     static = ctx.where(F.col("pre_status").isNotNull() | F.col("pre_reason").isNotNull()).select(
         "msg_id", "flow", F.col("pre_status").alias("status"), F.col("pre_reason").alias("reason"),
         F.lit(None).cast("double").alias("fraud_score"))
     live = ctx.where(F.col("pre_status").isNull() & F.col("pre_reason").isNull()).drop("pre_status", "pre_reason")
+    live_path = previous_path = None
     if not ctx_is_materialized:
-        live, _ = materialize(live, "settle-input")
-    _log.info("settlement input ready")
-    decided, path = materialize(_fold_round(live, None, options), "settle-round1")
-    _log.info("settlement round 1 done")
-    previous = None
-    if mode == "serial":
-        for r in range(2, max_rounds + 1):
-            if options.incremental:
-                payers = _affected_payers(live, previous, decided).persist()
-                if payers.limit(1).count() == 0:
-                    payers.unpersist()
-                    break
-                redone = _fold_round(live, decided, options, payers)
-                kept = decided.join(live.join(payers, "payer", "left_semi").select("msg_id"), "msg_id", "left_anti")
-                nxt, nxt_path = materialize(kept.unionByName(redone), f"settle-round{r}")
+        live, live_path = materialize(live, "settle-input")
+    previous = live.withColumns({"status": F.lit(config.ACCEPTED), "reason": F.lit(None).cast("string")}) if serial else None
+    decided, path = materialize(_fold_round(live, previous, options), "settle-round1")
+    rounds = 1
+    while serial:
+        rounds += 1
+        if options.incremental:
+            payers = _affected_payers(live, previous, decided).persist()
+            if payers.isEmpty():
                 payers.unpersist()
-            else:
-                nxt, nxt_path = materialize(_fold_round(live, decided, options), f"settle-round{r}")
-                same = (nxt.alias("n").join(decided.alias("o"), "msg_id")
-                        .where(~F.col("n.status").eqNullSafe(F.col("o.status"))
-                               | ~F.col("n.reason").eqNullSafe(F.col("o.reason")))
-                        .limit(1).count()) == 0
-                if same:
-                    remove_scratch(spark, path)
-                    decided, path = nxt, nxt_path
-                    break
-            _log.info("settlement round %d changed decisions", r)
-            if previous is not None:
-                remove_scratch(spark, previous_path)
-            previous, previous_path = decided, path
-            decided, path = nxt, nxt_path
+                break
+            redone = _fold_round(live, decided, options, payers)
+            kept = decided.join(live.join(payers, "payer", "left_semi").select("msg_id"), "msg_id", "left_anti")
+            following, following_path = materialize(kept.unionByName(redone), f"settle-round{rounds}")
+            payers.unpersist()
+            same = False
         else:
-            raise RoundLimitExceeded(f"no fixpoint after {max_rounds} rounds")
+            following, following_path = materialize(_fold_round(live, decided, options), f"settle-round{rounds}")
+            same = (following.alias("n").join(decided.alias("o"), "msg_id")
+                    .where(~F.col("n.status").eqNullSafe(F.col("o.status"))
+                           | ~F.col("n.reason").eqNullSafe(F.col("o.reason"))).isEmpty())
+        if previous_path:
+            remove_scratch(spark, previous_path)
+        previous, previous_path = decided, path
+        decided, path = following, following_path
+        if same:
+            break
+        _log.info("settlement round %d changed decisions", rounds)
+    for done in (previous_path, live_path):
+        if done:
+            remove_scratch(spark, done)
     result = decided.select("msg_id", "flow", "status", "reason", "fraud_score")
     return result.unionByName(static)

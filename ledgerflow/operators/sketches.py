@@ -1,8 +1,6 @@
-"""Approximate aggregates that stay cheap on very large groups.
+"""Distinct counts and quantiles that stay cheap on very large groups.
 
-Both run as mergeable partial aggregates (HyperLogLog++ registers, quantile
-summaries), so a hot merchant or a busy day is reduced in every task before
-the shuffle and no group is ever collected.
+Both reduce a hot merchant or a busy day in every task before the shuffle, and no group is collected.
 """
 
 from __future__ import annotations
@@ -10,24 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_BELOW = 1000   # groups whose estimate is at most this many get an exact count
+def distinct_cards_per_merchant(ledger: DataFrame) -> DataFrame:
+    """Distinct paying cards per merchant, counted exactly in two phases.
 
-
-def distinct_cards_per_merchant(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct paying cards per merchant: HLL++ estimate, exact for small merchants.
-
-    The estimate (relative error ``rsd``) covers large merchants; merchants
-    whose estimate is small are recounted exactly from their distinct
-    (merchant, card) pairs, which are few by construction.
+    Distinct (merchant, card) pairs are spread over all tasks by both keys, so a large merchant is
+    counted in parallel; the count per merchant then adds up partial counts.
     """
     pairs = ledger.where(F.col("merchant_account_id").isNotNull() & F.col("card_num").isNotNull()).select(
-        "merchant_account_id", "card_num")
-    est = pairs.groupBy("merchant_account_id").agg(F.approx_count_distinct("card_num", rsd).alias("est"))
-    small = est.where(F.col("est") <= EXACT_BELOW).select("merchant_account_id")
-    exact = (pairs.join(small, "merchant_account_id", "left_semi").distinct()
-             .groupBy("merchant_account_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "merchant_account_id", "left")
-            .select("merchant_account_id", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("cards")))
+        "merchant_account_id", "card_num").distinct()
+    return pairs.groupBy("merchant_account_id").agg(F.count(F.lit(1)).cast("double").alias("cards"))
 
 
 def daily_score_quantiles(scored: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -47,14 +48,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for cutting lineage.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when set. Only when it is
-    unset (local runs and tests) a fresh folder is created under the local
-    temporary directory; on a cluster the setting must name shared storage.
+    Uses the cluster's ``spark.checkpoint.dir`` when set. Only a local run (one
+    machine) may leave it unset: it gets a fresh folder under the temporary
+    directory. On a cluster the setting must name shared storage.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="ledgerflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -1,15 +1,17 @@
-"""A batch-keyed output store with idempotent writes and commit markers.
+"""A batch-keyed output store with atomic publication.
 
-Every output of a batch is written under ``<root>/<table>/batch_id=<id>``
-with overwrite, so redoing a batch (after a crash or a replay) replaces its
-files instead of appending twice. A marker file is written last; readers see
-only batches whose marker exists, so a half-written batch is never visible.
+Every attempt at a batch writes to folders of its own, ``<root>/<table>/batch_id=<id>/attempt=<name>``.
+A marker that names the attempt is created last, and readers follow the newest marker of each batch.
+A half-written batch is never visible, and a batch done again after it was published leaves the
+published version readable until the new one is complete.
 The root must be on storage every executor and the driver share.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,45 +30,57 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._attempts: dict[int, str] = {}
 
     def path(self, table: str, batch_id: int | None = None) -> str:
+        """The folder of a table, or of its published version for a batch."""
         base = os.path.join(self.root, table)
-        return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
+        return base if batch_id is None else self._folder(table, batch_id, self._published()[batch_id])
+
+    def _folder(self, table: str, batch_id: int, attempt: str) -> str:
+        return os.path.join(self.root, table, f"batch_id={batch_id}", f"attempt={attempt}")
 
     def write(self, table: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(table, batch_id))
+        attempt = self._attempts.setdefault(batch_id, f"a{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        df.write.mode("overwrite").parquet(self._folder(table, batch_id, attempt))
 
     def commit(self, batch_id: int) -> None:
-        fs, p, jvm = _hadoop_fs(self.spark, os.path.join(self.root, COMMITS, str(batch_id)))
-        out = fs.create(p, True)
-        out.close()
+        """Publish what this store has written for the batch since it was last published."""
+        attempt = self._attempts.pop(batch_id, None)
+        if attempt:
+            fs, p, _ = _hadoop_fs(self.spark, os.path.join(self.root, COMMITS, f"{batch_id}.{attempt}"))
+            fs.create(p, True).close()
 
-    def committed(self) -> list[int]:
+    def _published(self) -> dict[int, str]:
         fs, p, _ = _hadoop_fs(self.spark, os.path.join(self.root, COMMITS))
         if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+            return {}
+        names = sorted(s.getPath().getName().split(".", 1) for s in fs.listStatus(p))
+        return {int(batch_id): attempt for batch_id, attempt in names}
+
+    def committed(self) -> list[int]:
+        return sorted(self._published())
+
+    def _versions(self, table: str, keep) -> list[str]:
+        """Published folders of a table, oldest batch first, for the batches that ``keep`` accepts."""
+        fs, _, jvm = _hadoop_fs(self.spark, self.root)
+        folders = [self._folder(table, b, attempt) for b, attempt in sorted(self._published().items()) if keep(b)]
+        return [folder for folder in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(folder))]
 
     def read(self, table: str, schema=None, upto: int | None = None) -> DataFrame | None:
         """All committed batches of ``table`` (up to and including ``upto``), or None when there are none."""
-        ids = [b for b in self.committed() if upto is None or b <= upto]
-        fs, _, jvm = _hadoop_fs(self.spark, self.root)
-        paths = [self.path(table, b) for b in ids if fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table, b)))]
+        paths = self._versions(table, lambda b: upto is None or b <= upto)
         if not paths:
             return None
         reader = self.spark.read.option("basePath", self.path(table))
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths).drop("batch_id")
+        return reader.parquet(*paths).drop("batch_id", "attempt")
 
     def read_latest(self, table: str, before: int | None = None) -> DataFrame | None:
         """The newest committed version of a snapshot table written before batch ``before``."""
-        ids = [b for b in self.committed() if before is None or b < before]
-        fs, _, jvm = _hadoop_fs(self.spark, self.root)
-        for b in reversed(ids):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table, b))):
-                return self.spark.read.parquet(self.path(table, b))
-        return None
+        paths = self._versions(table, lambda b: before is None or b < before)
+        return self.spark.read.parquet(paths[-1]) if paths else None
 
 
 def content_digest(df: DataFrame) -> tuple[int, str]:

@@ -335,16 +335,23 @@ def test_stream_side_tables(spark, data_dir):
     assert counts == dict(collections.Counter(outcomes.values()))
 
 
-def test_look_back_plans_agree(odd):
+def test_look_back_sums_match_brute_force(odd):
     spark, folder, _ = odd
-    from ledgerflow.config import DEFAULT_FRAUD
     from ledgerflow.operators import fraud
     from pyspark.sql import functions as F
     ledger = spark.read.parquet(f"{folder}/card_transactions.parquet").where(
         F.col("card_num").isNotNull() & F.col("time_stamp").isNotNull()).select(
         "id", "card_num", F.unix_micros("time_stamp").alias("t"), "transfer_value")
-    a = fraud._look_back_one_window(ledger, "card_num", "t", "transfer_value", DEFAULT_FRAUD, True)
-    b = fraud._look_back_by_day(ledger, "card_num", "t", "transfer_value", "id", DEFAULT_FRAUD, True)
-    got_a = {r.id: (r.recent, r.baseline) for r in a.collect()}
-    got_b = {r.id: (r.recent, r.baseline) for r in b.collect()}
-    assert got_a == got_b
+    day, cards = 86_400_000_000, collections.defaultdict(list)
+    for r in ledger.collect():
+        cards[r.card_num].append(r)
+
+    def total(amounts):
+        amounts = [a for a in amounts if a is not None]
+        return sum(amounts) if amounts else None
+
+    want = {r.id: (total([o.transfer_value for o in own if o.t > r.t - 3 * day and o.id != r.id]),
+                   total([o.transfer_value for o in own if r.t - 33 * day <= o.t <= r.t - 3 * day]))
+            for own in cards.values() for r in own}
+    sums = fraud.look_back_sums(ledger, "card_num", "t", "transfer_value", "id", exclude_self=True)
+    assert {r.id: (r.recent, r.baseline) for r in sums.collect()} == want
