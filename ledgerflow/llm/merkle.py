@@ -89,12 +89,13 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     cut, lowest, _ = _ranges(docs)
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), fingerprint(F.col("text")).alias("fingerprint"), cut.alias("range"))
-    heads = docs.select("doc_id", cut.alias("range")).groupBy("range").agg(F.min("doc_id").alias("first"))
-    after = heads.join(_next_ids(heads.select(F.col("first").alias("doc_id"))), F.col("first") == F.col("doc_id"))
-    after = after.select("range", F.coalesce("next_id", F.lit(lowest)).alias("doc_id"))
-    openings = docs.join(heads.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    openings = openings.groupBy("doc_id").agg(F.min(text).alias("after_text"))
-    after = after.join(openings, "doc_id").select("range", "after_text", fingerprint(F.col("after_text")).alias("after_print"))
+    # The document after a range's last one opens the next range: one small row a range.
+    openings = docs.select(cut.alias("range"), F.struct("doc_id", text.alias("text")).alias("row"))
+    openings = openings.groupBy("range").agg(F.min("row").alias("row")).select("range", "row.doc_id", "row.text")
+    after = openings.select("range", "doc_id").join(_next_ids(openings.select("doc_id")), "doc_id").select(
+        "range", F.coalesce("next_id", F.lit(lowest)).alias("doc_id"))
+    after = after.join(openings.drop("range"), "doc_id").select(
+        "range", F.col("text").alias("after_text"), fingerprint(F.col("text")).alias("after_print"))
 
     order = Window.partitionBy("range").orderBy("doc_id", "text")
     rows = rows.withColumns({"lead_text": F.lead("text").over(order), "lead_print": F.lead("fingerprint").over(order)})
