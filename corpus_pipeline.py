@@ -25,16 +25,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where("not found.rejected").select(*[lang if name == "lang" else name for name in docs.columns])
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave out some documents. Their ids are written first: if the table is small, Spark sends it to
+    the documents instead of shuffling all texts."""
+    return docs.join(Scratch(docs.sparkSession).keep(ids, "left-out"), "doc_id", "left_anti").select(docs.columns)
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the least id, of each group of near duplicates."""
     groups = similar_components(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold a copy of a benchmark item."""
     copies = find_benchmark_copies(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti")
+    return _without(docs, copies.select("doc_id").distinct())
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -149,6 +149,7 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     head = F.least("n_shingles", F.expr(f"n_shingles * {100 - percent} div 100") + needed)
     kept = classes.join(alone, "mark", "left").where(
         head - F.coalesce("alone", F.lit(0)) >= F.least(needed, head)).select(F.col("first_id").alias("doc_id"))
+    kept = scratch.keep(kept, "kept")  # written, its size is known: if it is small, texts need not be shuffled
     sets = scratch.keep(docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         _full_sets(width), "doc_id long, tokens array<long>"), "sets")
 
