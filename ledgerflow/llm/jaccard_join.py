@@ -27,6 +27,8 @@ from ledgerflow.llm.words import mix, pieces, shingle_hashes, word_hashes
 
 # Documents compared at once: a block pair holds at most about twice as many.
 BLOCK = 256
+# Documents whose shingles a task holds at once.
+ROWS = 500
 
 
 def _sets(texts: pa.Array, width: int):
@@ -46,18 +48,18 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 def _signatures(width: int, percent: int):
     def run(batches):
         for batch in batches:
-            sizes, marks, marks2, heads = [], [], [], []
-            for own in _sets(batch["text"], width):
-                bits = own.view(np.uint64)
-                sizes.append(len(own))
-                marks.append(int(mix(bits).sum(dtype=np.uint64)) - (1 << 63))
-                marks2.append(int(mix(bits ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) - (1 << 63))
-                heads.append(own[:_head(len(own), percent)])
-            for first in range(0, len(sizes), 1000):
-                cut = slice(first, first + 1000)
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                sizes, marks, marks2, heads = [], [], [], []
+                for own in _sets(part["text"], width):
+                    bits = own.view(np.uint64)
+                    sizes.append(len(own))
+                    marks.append(int(mix(bits).sum(dtype=np.uint64)) - (1 << 63))
+                    marks2.append(int(mix(bits ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)) - (1 << 63))
+                    heads.append(own[:_head(len(own), percent)].copy())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][cut], pa.array(sizes[cut], pa.int64()), pa.array(marks[cut], pa.int64()),
-                     pa.array(marks2[cut], pa.int64()), _lists(heads[cut])],
+                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()),
+                     pa.array(marks2, pa.int64()), _lists(heads)],
                     names=["doc_id", "n_shingles", "mark", "mark2", "head"])
     return run
 
@@ -74,9 +76,9 @@ def _head(size: int, percent: int) -> int:
 def _full_sets(width: int):
     def run(batches):
         for batch in batches:
-            sets = list(_sets(batch["text"], width))
-            for first in range(0, len(sets), 1000):
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][first:first + 1000], _lists(sets[first:first + 1000])],
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], _lists(list(_sets(part["text"], width)))],
                                                  names=["doc_id", "tokens"])
     return run
 

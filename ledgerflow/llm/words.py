@@ -23,7 +23,7 @@ _ODD2 = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
 
 # Texts are hashed in pieces of about this many bytes, which bounds the memory of a task.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
