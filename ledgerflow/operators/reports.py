@@ -152,3 +152,19 @@ def dispute_outcomes(disputes: DataFrame, ledger: DataFrame) -> DataFrame:
     return (per_payment.groupBy("reason", "ledger_status")
             .agg(F.sum("d").alias("disputes"), F.count(F.lit(1)).alias("payments"), F.sum("c").alias("confirmed"),
                  F.sum("r").alias("rejected"), F.sum("p").alias("pending"), F.sum("v").cast(DELTA).alias("amount")))
+
+
+def compromised_merchants(ledger: DataFrame, disputes: DataFrame) -> DataFrame:
+    """How many of each merchant's cards had paid there before their first confirmed fraud.
+
+    Payments are first cut to one row per merchant and card, so a very busy merchant is counted exactly
+    without gathering its payments.
+    """
+    confirmed = disputes.where("confirmed_fraud").select(F.col("card_txn_id").alias("id"))
+    fraud = ledger.join(confirmed, "id", "left_semi").groupBy("card_num").agg(F.min("time_stamp").alias("fraud_time"))
+    visits = (ledger.where(F.col("merchant_account_id").isNotNull()).groupBy("merchant_account_id", "card_num")
+              .agg(F.min("time_stamp").alias("first_visit")))
+    counts = visits.join(fraud, "card_num", "left").groupBy("merchant_account_id").agg(
+        F.count("card_num").alias("cards"),
+        F.count(F.when(F.col("first_visit") < F.col("fraud_time"), True)).alias("compromised"))
+    return counts.withColumn("share", F.when(F.col("cards") > 0, F.col("compromised") / F.col("cards")))

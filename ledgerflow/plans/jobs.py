@@ -6,15 +6,19 @@ commits it last, so a rerun of the same batch replaces its files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import config
-from ledgerflow.operators import ingest, state
-from ledgerflow.plans import pipeline
+from ledgerflow.operators import ingest, reports, state
+from ledgerflow.plans import pipeline, queries
 from ledgerflow.plans.context import Batch
+from ledgerflow.plans.settlement import Settlement
+from ledgerflow.session import materialize, scratch_path
 from ledgerflow.sources.store import BatchStore
-from ledgerflow.sources.tables import TABLE_KEYS
+from ledgerflow.sources.tables import CARD_LEDGER, TABLE_KEYS
 
 
 def ingest_job(spark: SparkSession, folder: str, out_root: str, batch_id: int = 0) -> BatchStore:
@@ -29,6 +33,7 @@ def ingest_job(spark: SparkSession, folder: str, out_root: str, batch_id: int =
         store.write("stock_ticks", batch_id, ingest.parse_stock_ticks(routed))
         store.write("dead_letters", batch_id, routed.where(F.col("flow") == config.DEAD_LETTER)
                     .select("msg_id", "reason", "arrived_at", "raw"))
+        store.write("routes", batch_id, ingest.ingest_outcomes(routed))
         store.commit(batch_id)
     finally:
         routed.unpersist()
@@ -62,12 +67,23 @@ FLOW_OUTPUTS = {
 def money_job(spark: SparkSession, folder: str, out_root: str, flows=("transfer",), batch_id: int = 0) -> DataFrame:
     """Decide the given flows of the message table in event order and write their outputs.
 
+    A batch starts from the balances, freezes and card history that earlier batches in the store
+    left, and leaves out the messages that they decided or skipped. The first batch starts from the
+    folder's tables. A batch done again gives the same result and takes the place of its first run.
     Returns the count of skipped (already processed) messages per flow.
     """
     t = Batch(spark, folder).t
-    out = pipeline.process_batch(spark, t.messages, t.accounts, t.loans, t.cards, t.users, t.card_transactions,
-                                 flows=flows)
     store = BatchStore(spark, out_root)
+    accounts = store.read_latest("accounts", before=batch_id) or t.accounts
+    loans = store.read_latest("loans", before=batch_id) or t.loans
+    messages, history = t.messages, t.card_transactions
+    earlier = store.read("card_history", schema=CARD_LEDGER, upto=batch_id - 1)
+    if earlier is not None:
+        history = history.unionByName(earlier)
+    done = store.read("outcomes", upto=batch_id - 1)
+    if done is not None:
+        messages = messages.join(done.select("msg_id"), "msg_id", "left_anti").select(messages.columns)
+    out = pipeline.process_batch(spark, messages, accounts, loans, t.cards, t.users, history, flows=flows)
     names = sorted({n for f in flows for n in FLOW_OUTPUTS[f]})
     try:
         for name in names:
@@ -79,3 +95,113 @@ def money_job(spark: SparkSession, folder: str, out_root: str, flows=("transfer"
     return (outcomes.where(F.col("outcome") == "skipped").groupBy("flow")
             .agg(F.count(F.lit(1)).alias("skipped")))
 
+
+# ---- one batch into a store of its own; each returns the job's main table as written --------
+
+def _new_root(spark: SparkSession, label: str) -> str:
+    return scratch_path(spark, f"{label}-{uuid.uuid4().hex}")
+
+
+def _publish(spark: SparkSession, label: str, tables: dict[str, DataFrame]) -> BatchStore:
+    store = BatchStore(spark, _new_root(spark, label))
+    for name, table in tables.items():
+        store.write(name, 0, table)
+    store.commit(0)
+    return store
+
+
+def _settled(spark: SparkSession, folder: str, *flows: str) -> BatchStore:
+    root = _new_root(spark, "-".join(flows))
+    money_job(spark, folder, root, flows=flows)
+    return BatchStore(spark, root)
+
+
+def settle_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the transfer ledger, closing accounts, dead letters and outcomes; return the ledger."""
+    return _settled(spark, folder, "transfer").read("ledger_transfers")
+
+
+def authorize_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the card ledger, closing accounts, alerts, dead letters and outcomes; return the ledger."""
+    return _settled(spark, folder, "card").read("ledger_cards")
+
+
+def settle_loan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the loan ledger, closing accounts and loans, dead letters and outcomes; return the ledger."""
+    return _settled(spark, folder, "loan").read("ledger_loans")
+
+
+def record_stock_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stock ledger, the archive of all stock messages and dead letters; return the ledger."""
+    return _settled(spark, folder, "stock").read("ledger_stocks")
+
+
+def settle_all_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle the three money flows together and write all their outputs; return the closing state."""
+    store = _settled(spark, folder, "transfer", "card", "loan")
+    return (store.read("accounts").select(F.lit("account").alias("kind"), "id", "balance", "active")
+            .unionByName(store.read("loans").select(F.lit("loan").alias("kind"), "id", "balance", "active")))
+
+
+def route_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one typed table per flow and the dead letters; return where each message went."""
+    return ingest_job(spark, folder, _new_root(spark, "ingest")).read("routes")
+
+
+def clean_state_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean state tables and the quarantine; return the quarantine."""
+    return load_state_job(spark, folder, _new_root(spark, "state")).read("quarantine")
+
+
+def archive_stock_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the raw text of all stock messages to the archive; return what was archived."""
+    return _publish(spark, "archive", {"stock_archive": ingest.stock_archive(Batch(spark, folder).routed)}).read(
+        "stock_archive")
+
+
+def queue_fraud_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Append fraud notices to the outbox and those without a recipient to the dead letters; return the outbox."""
+    b = Batch(spark, folder)
+    flagged = b.decided_cards.where(F.col("status") == config.POTENTIAL_FRAUD)
+    alerts = reports.fraud_alerts(flagged, b.t.cards, b.owners).persist()
+    try:
+        store = _publish(spark, "alerts", {
+            "alerts": alerts.where("notifiable").drop("notifiable"),
+            "dead_letters": alerts.where("not notifiable").select(
+                "msg_id", F.lit(config.REASON_NO_RECIPIENT).alias("reason"))})
+    finally:
+        alerts.unpersist()
+    return store.read("alerts")
+
+
+def update_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the accounts table with closing balances and freezes merged in; return it."""
+    return _publish(spark, "accounts", {"accounts": queries.merge_account_state(spark, folder)}).read("accounts")
+
+
+def update_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the loans table with closing balances merged in; return it."""
+    return _publish(spark, "loans", {"loans": queries.merge_loan_state(spark, folder)}).read("loans")
+
+
+def refund_double_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Refund payments that were accepted again because the producer sent them again.
+
+    Writes the refunds and the closing accounts and loans with the refunds posted; returns the refunds.
+    """
+    s = Settlement(Batch(spark, folder))
+    refunds = materialize(s.double_charges(), "refunds")[0]
+    to_loan = F.col("flow") == "loan"
+    back = refunds.select(F.lit("account").alias("kind"), F.col("payer_account").alias("id"), "amount").unionByName(
+        refunds.select(F.when(to_loan, F.lit("loan")).otherwise(F.lit("account")).alias("kind"),
+                       F.col("payee_id").alias("id"), (-F.col("amount")).alias("amount")))
+    back = back.groupBy("kind", "id").agg(F.sum("amount").alias("refunded"))
+
+    def posted(state: DataFrame, kind: str) -> DataFrame:
+        balance = F.col("balance") + F.coalesce("refunded", F.lit(0))
+        return (state.join(back.where(F.col("kind") == kind).drop("kind"), "id", "left")
+                .withColumn("balance", balance.cast("decimal(18,2)")).drop("refunded", "opening"))
+
+    return _publish(spark, "refunds", {
+        "refunds": refunds, "accounts": posted(s.closing_accounts, "account"),
+        "loans": posted(s.closing_loans, "loan")}).read("refunds")

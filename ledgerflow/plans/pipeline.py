@@ -25,18 +25,6 @@ OUTPUTS = ["outcomes", "ledger_transfers", "ledger_cards", "ledger_loans", "ledg
            "alerts", "dead_letters", "stock_archive", "card_history", "seen"]
 
 
-def _account_state(accounts: DataFrame, closing: DataFrame) -> DataFrame:
-    c = closing.select("id", F.col("balance").alias("closing_balance"), "active")
-    return postings.merge_account_state(accounts, c)
-
-
-def _loan_state(loans: DataFrame, closing: DataFrame) -> DataFrame:
-    c = closing.select("id", F.col("balance").alias("__b"))
-    df = loans.join(c, "id", "left")
-    return df.select(*[F.coalesce(F.col("__b"), F.col("balance")).alias("balance") if n == "balance" else F.col(n)
-                       for n in postings.LOAN_COLUMNS])
-
-
 def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame, loans: DataFrame,
                   cards: DataFrame, users: DataFrame, history: DataFrame, flows=ALL_FLOWS,
                   order_time: str = "time_stamp", settings: FraudSettings = DEFAULT_FRAUD) -> dict[str, DataFrame]:
@@ -83,8 +71,8 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
                 F.lit(None).cast("int").alias("cvc2"), "location", "time_stamp", "status")
         if "loan" in money:
             out["ledger_loans"] = s.loan_ledger()
-        new_accounts = _account_state(accounts, s.closing_accounts)
-        new_loans = _loan_state(loans, s.closing_loans)
+        new_accounts = s.closing_accounts.select(postings.ACCOUNT_COLUMNS)
+        new_loans = s.closing_loans.select(postings.LOAN_COLUMNS)
     if "stock" in flows:
         ticks = b.clean_ticks
         out["ledger_stocks"] = ticks

@@ -262,6 +262,12 @@ def stock_ticker_daily(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stock_ticker_daily(Batch(spark, folder).clean_ticks)
 
 
+def compromised_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants where card data may have been stolen, by the cards that later saw fraud."""
+    t = Batch(spark, folder).t
+    return reports.compromised_merchants(t.card_transactions, t.card_disputes)
+
+
 def dispute_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     b = Batch(spark, folder)
     return reports.dispute_outcomes(b.t.card_disputes, b.t.card_transactions)

@@ -2,8 +2,7 @@
 
 ``serial`` decides every message as one single-threaded run in event order
 would; ``ordered`` lets each payer see only its own earlier decisions. The
-job queries return one flow's ledger and the ``settle_all_flows`` query the
-closing accounts and loans of all three money flows settled together.
+jobs in ``plans.jobs`` write the ledgers and closing state of such runs.
 """
 
 from __future__ import annotations
@@ -96,21 +95,23 @@ class Settlement:
 
     @cached_property
     def closing_accounts(self) -> DataFrame:
+        """The accounts table after the run; ``opening`` holds the balance before it."""
         deltas = (self.legs.where(F.col("kind") == "account").groupBy("id")
                   .agg(F.sum("cents").alias("cents")))
         df = (self.b.t.accounts.join(deltas, "id", "left")
               .join(self.frozen.withColumn("__frozen", F.lit(True)), "id", "left"))
         bal = (F.col("balance") + (F.coalesce(F.col("cents"), F.lit(0)) / F.lit(100)).cast("decimal(28,2)"))
-        return df.select("id", F.col("balance").alias("opening"), bal.cast("decimal(18,2)").alias("balance"),
-                         F.when(F.col("__frozen"), F.lit(False)).otherwise(F.col("active")).alias("active"))
+        return df.withColumns({
+            "opening": F.col("balance"), "balance": bal.cast("decimal(18,2)"),
+            "active": F.when(F.col("__frozen"), F.lit(False)).otherwise(F.col("active"))}).drop("cents", "__frozen")
 
     @cached_property
     def closing_loans(self) -> DataFrame:
+        """The loans table after the run; ``opening`` holds the balance before it."""
         deltas = (self.legs.where(F.col("kind") == "loan").groupBy("id").agg(F.sum("cents").alias("cents")))
         df = self.b.t.loans.join(deltas, "id", "left")
         bal = (F.col("balance") + (F.coalesce(F.col("cents"), F.lit(0)) / F.lit(100)).cast("decimal(28,2)"))
-        return df.select("id", F.col("balance").alias("opening"), bal.cast("decimal(18,2)").alias("balance"),
-                         "active")
+        return df.withColumns({"opening": F.col("balance"), "balance": bal.cast("decimal(18,2)")}).drop("cents")
 
     @cached_property
     def closing_state(self) -> DataFrame:
@@ -145,6 +146,17 @@ class Settlement:
         return d.select("msg_id", _type_name().alias("flow"), "reason").join(
             self.b.routed.select("msg_id", "arrived_at", "raw"), "msg_id")
 
+    def double_charges(self) -> DataFrame:
+        """Accepted payments whose message text equals that of an accepted one with a smaller ``msg_id``."""
+        accepted = self.decisions.where(F.col("status") == 1).select("msg_id").join(
+            self.b.routed.select("msg_id", F.sha2("raw", 256).alias("digest")), "msg_id")
+        first = accepted.groupBy("digest").agg(F.min("msg_id").alias("original_msg_id"), F.count("*").alias("n"))
+        repeats = accepted.join(first.where("n > 1"), "digest").where("msg_id <> original_msg_id")
+        payee = F.when(F.col("flow") == settlement.FLOW_LOAN, F.col("loan_id")).otherwise(F.col("payee"))
+        return repeats.join(self.context, "msg_id").select(
+            "msg_id", "original_msg_id", _flow_name().alias("flow"), F.col("payer").alias("payer_account"),
+            payee.alias("payee_id"), (F.col("amount_c") / F.lit(100)).cast("decimal(18,2)").alias("amount"))
+
 
 # ---- queries ----------------------------------------------------------------------------
 
@@ -158,23 +170,6 @@ def settle_serial(spark: SparkSession, folder: str) -> DataFrame:
     return Settlement(Batch(spark, folder)).recorded
 
 
-def settle_all_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Closing accounts and loans after settling all three money flows together."""
-    return Settlement(Batch(spark, folder)).closing_state
-
-
-def transfer_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Settlement(Batch(spark, folder), flows=("transfer",)).transfer_ledger()
-
-
-def card_authorization_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Settlement(Batch(spark, folder), flows=("card",)).card_ledger()
-
-
-def loan_payment_job(spark: SparkSession, folder: str) -> DataFrame:
-    return Settlement(Batch(spark, folder), flows=("loan",)).loan_ledger()
-
-
 def freeze_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Messages rejected as inactive only because an earlier fraud decision froze a party."""
     s = Settlement(Batch(spark, folder))

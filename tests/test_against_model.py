@@ -5,6 +5,7 @@ import os
 import pytest
 
 import model
+from ledgerflow.plans import jobs
 from ledgerflow.plans import queries as q
 from ledgerflow.plans import settlement as st
 
@@ -77,7 +78,7 @@ def test_serial_statuses(case):
 def test_serial_closing_state(case):
     spark, folder, w = case
     _, state = model.serial(w)
-    got = {(r.kind, r.id): (r.balance, r.active) for r in st.settle_all_flows(spark, folder).collect()}
+    got = {(r.kind, r.id): (r.balance, r.active) for r in jobs.settle_all_flows(spark, folder).collect()}
     want = {("account", k): (v, state.active[k] if w.accounts[k]["active"] is not None or not state.active[k]
                              else None) for k, v in state.bal.items()}
     want = {}
@@ -95,8 +96,9 @@ def test_ordered_statuses(case):
     assert got == model.ordered(w)
 
 
-@pytest.mark.parametrize("job,flow", [(st.transfer_job, "transaction"), (st.card_authorization_job, "card_transaction"),
-                                      (st.loan_payment_job, "loan_payment")])
+@pytest.mark.parametrize("job,flow", [(jobs.settle_transfers, "transaction"),
+                                      (jobs.authorize_cards, "card_transaction"),
+                                      (jobs.settle_loan_payments, "loan_payment")])
 def test_single_flow_jobs(case, job, flow):
     spark, folder, w = case
     want, _ = model.serial(w, flows=(flow,))

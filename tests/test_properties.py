@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 import model
 from ledgerflow.plans import settlement as settle
+from ledgerflow.plans.context import Batch
 from ledgerflow.sources import tables as T
 
 BASE = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -77,7 +78,7 @@ def test_serial_matches_model(spark, balances, inactive, events):
         got = {r.msg_id: r.status for r in settle.settle_serial(spark, folder).collect()}
         assert got == want
     spark.conf.set("spark.sql.shuffle.partitions", "4")
-    closing = {(r.kind, r.id): r.balance for r in settle.settle_all_flows(spark, folder).collect()}
+    closing = {(r.kind, r.id): r.balance for r in settle.Settlement(Batch(spark, folder)).closing_state.collect()}
     total_before = sum(a["balance"] for a in accounts) + sum(l["balance"] for l in loans)
     assert sum(closing.values()) == total_before
     assert all(closing[("account", a)] == state.bal[a] for a in ACCOUNTS)
