@@ -99,6 +99,6 @@ ALERT_TEMPLATE = ("Dear %s, a card payment from account %s of %s on %s (memo: %s
 
 def alert_body(full_name: Column, account_id: Column, amount: Column, date_text: Column,
                memo: Column) -> Column:
-    return F.format_string(ALERT_TEMPLATE, full_name, account_id.cast("string"),
+    return F.format_string(ALERT_TEMPLATE, F.coalesce(full_name, F.lit("customer")), account_id.cast("string"),
                            amount.cast("decimal(18,2)").cast("string"),
                            date_text, F.coalesce(memo, F.lit("")))

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from builders import T0, account, loan_payment, money, tables, transfer
+from ledgerflow.functions import rules
 from ledgerflow.operators import reports
 from ledgerflow.plans import jobs, queries
 from ledgerflow.sources.store import BatchStore
@@ -88,3 +89,9 @@ def test_compromised_merchants(spark):
     t = tables(spark, [], ledger=ledger, disputes=disputes)
     got = {tuple(r) for r in reports.compromised_merchants(t["card_transactions"], t["card_disputes"]).collect()}
     assert got == {(10, 2, 1, 0.5), (11, 1, 0, 0.0), (12, 1, 0, 0.0), (13, 0, 0, None), (14, 1, 0, 0.0)}
+
+
+def test_alert_to_an_owner_without_a_name(spark):
+    row = spark.range(1).select(rules.alert_body(
+        F.lit(None).cast("string"), F.lit(5), F.lit(money("1.50")), F.lit("today"), F.lit(""))).first()
+    assert row[0].startswith("Dear customer, a card payment from account 5 of 1.50 on today")
