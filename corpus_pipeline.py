@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.batches import bound_batches
 from ledgerflow.llm.decontaminate import find_benchmark_copies
 from ledgerflow.llm.jaccard_join import similar_components
 from ledgerflow.llm.language_id import fit_dictionaries, language_of
@@ -20,6 +21,7 @@ from ledgerflow.llm.sharding import shard_by_bytes
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; a missing ``lang`` is filled in."""
+    bound_batches(spark)
     found = docs.withColumn("found", language_of(F.col("text"), fit_dictionaries(docs)))
     lang = F.coalesce("lang", "found.lang").alias("lang")
     return found.where("not found.rejected").select(*[lang if name == "lang" else name for name in docs.columns])

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.batches import bound_batches
 from ledgerflow.llm.words import pieces, shingle_hashes, word_hashes
 
 SEED_WORDS = 3
@@ -132,6 +133,7 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, least_score: fl
     about where the copy lies. Null texts match nothing, nor do items of fewer than three words. Every
     document is compared with every item; items pass in blocks of ``BLOCK_ITEMS``.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("text is not null")
     schema = "doc_id long, item_id long, score double, first_word long, last_word long"
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()

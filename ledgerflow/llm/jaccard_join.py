@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.batches import bound_batches
 from ledgerflow.llm.graph import connected_components
 from ledgerflow.llm.scratch import Scratch
 from ledgerflow.llm.words import mix, pieces, shingle_hashes, word_hashes
@@ -134,6 +135,7 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     white-space texts have no shingles and link with nothing; a text of fewer than ``width`` words
     is one shingle. Rows repeated with the same ``doc_id`` stay repeated.
     """
+    bound_batches(docs.sparkSession)
     scratch = Scratch(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     marks = scratch.keep(docs.mapInArrow(

@@ -14,6 +14,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.batches import bound_batches
+
 # The dictionaries are fitted on at most this many labelled texts a language, one piece of each.
 SAMPLE_TEXTS = 64
 PIECE_CHARS = 1000
@@ -86,6 +88,7 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     Documents whose ``crc32(doc_id)`` leaves 2 when divided by 4 are held out: they never teach.
     Returns ``doc_id``, ``held_out``, ``lang_pred``, ``score`` and ``rejected`` for every row.
     """
+    bound_batches(docs.sparkSession)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     dictionaries = fit_dictionaries(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), dictionaries).alias("found"))

@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (decontaminate, jaccard_join, language_id, line_dedup, merkle, mixture, packing, sharding,
-                            surrogates)
+from ledgerflow.llm import (batches, decontaminate, jaccard_join, language_id, line_dedup, merkle, mixture, packing,
+                            sharding, surrogates)
 
 WORDS = {"aa": "lom dar sen tol mira vas kelo rin".split(), "bb": "швы над рек дом лист свет окно пар".split()}
 
@@ -57,6 +57,12 @@ def test_similar_components(docs, texts, width, percent):
     assert found == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+def test_results_do_not_depend_on_batches(docs, monkeypatch):
+    want = sorted(jaccard_join.similar_components(docs, 2, 50).collect())
+    monkeypatch.setattr(batches, "BATCH_BYTES", 1000)
+    assert sorted(jaccard_join.similar_components(docs, 2, 50).collect()) == want
+
+
 def test_repeated_lines(docs, texts):
     blank = " \t\n\r\x0b\x0c"
     holders = defaultdict(set)
