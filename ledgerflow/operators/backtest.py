@@ -31,12 +31,14 @@ def backtest_signals(ledger: DataFrame, disputes: DataFrame, cards: DataFrame, a
     stand-in is the opening available funds of the card's account.
     """
     labels = labelled_payments(ledger, disputes)
-    # Ledger-wide per-row look-backs: window sums over the card's rows by event time.
+    # Look-backs need the history of the disputed cards only, and sums for the disputed payments only.
+    disputed = ledger.join(labels, "id", "left_semi").select("card_num").distinct()
     hist = ledger.where(F.col("card_num").isNotNull() & F.col("time_stamp").isNotNull()).select(
         "id", "card_num", F.unix_micros("time_stamp").alias("t"), "transfer_value")
-    looks = fraud.look_back_sums(hist, "card_num", "t", "transfer_value", "id", s, exclude_self=True).select(
+    hist = hist.join(disputed, "card_num", "left_semi").join(
+        labels.select("id", F.col("id").alias("probe")), "id", "left")
+    looks = fraud.look_back_sums(hist, "card_num", "t", "transfer_value", "probe", s, exclude_self=True).select(
         "id", "recent", "baseline")
-    looks = looks.join(labels.select("id"), "id", "left_semi")
     acct = accounts.select(F.col("id").alias("a_id"), F.col("balance").alias("a_balance"),
                            F.col("credit_limit").alias("a_limit"))
     df = (ledger.join(labels, "id")

@@ -47,18 +47,23 @@ def decide_transfers(tr_unprocessed: DataFrame, accounts: DataFrame) -> DataFram
                     "memo", "transfer_value", "time_stamp", F.col("status_new").alias("status")))
 
 
-def card_context(cp: DataFrame, cards: DataFrame, accounts: DataFrame, ledger: DataFrame,
-                 settings: FraudSettings = DEFAULT_FRAUD) -> DataFrame:
-    """Card payments joined to card, payer and merchant, with expiry, credentials and fraud score."""
+def card_payers(cp: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Card payments joined to the card and the account that pays, with its available funds."""
     c = cards.select(F.col("card_num").alias("c_card_num"), F.col("account_id").alias("c_account_id"),
                      rules.card_pin(F.col("pin")).alias("c_pin"), F.col("cvc1").alias("c_cvc1"),
                      F.col("cvc2").alias("c_cvc2"), rules.parse_expiry(F.col("exp_date")).alias("c_exp"))
-    df = (cp.join(c, F.col("card_num") == F.col("c_card_num"), "left")
+    return (cp.join(c, F.col("card_num") == F.col("c_card_num"), "left")
             .join(_acct(accounts, "a"), F.col("c_account_id") == F.col("a_id"), "left")
-            .join(_acct(accounts, "m"), F.col("merchant_account_id") == F.col("m_id"), "left"))
+            .withColumn("available", rules.available_funds(F.col("a_balance"), F.col("a_credit_limit"))))
+
+
+def card_context(cp: DataFrame, cards: DataFrame, accounts: DataFrame, ledger: DataFrame,
+                 settings: FraudSettings = DEFAULT_FRAUD) -> DataFrame:
+    """Card payments joined to card, payer and merchant, with expiry, credentials and fraud score."""
+    df = card_payers(cp, cards, accounts).join(
+        _acct(accounts, "m"), F.col("merchant_account_id") == F.col("m_id"), "left")
     spend = fraud.trailing_spend(cp.select("msg_id", "card_num", "time_stamp"), ledger, settings)
     df = df.join(spend.select("msg_id", "recent", "baseline"), "msg_id", "left")
-    df = df.withColumn("available", rules.available_funds(F.col("a_balance"), F.col("a_credit_limit")))
     df = df.withColumn("expired", rules.is_expired(F.col("time_stamp"), F.col("c_exp")))
     df = df.withColumn("cred_ok", rules.credentials_pass(F.col("pin"), F.col("cvc1"), F.col("cvc2"),
                                                          F.col("c_pin"), F.col("c_cvc1"), F.col("c_cvc2")))

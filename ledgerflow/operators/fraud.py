@@ -46,8 +46,7 @@ def trailing_spend(payments: DataFrame, ledger: DataFrame, settings: FraudSettin
                     _micros(F.col("time_stamp")).alias("t"), F.col("transfer_value").alias("v")))
     both = probes.unionByName(hist)
     sums = look_back_sums(both, "card_num", "t", "v", "msg_id", settings)
-    return (sums.select("msg_id", "card_num", "recent", "baseline")
-                .where(F.col("msg_id").isNotNull()))
+    return sums.select("msg_id", "card_num", "recent", "baseline")
 
 
 def look_back_sums(df: DataFrame, key: str, t: str, v: str, row_id: str, settings: FraudSettings = DEFAULT_FRAUD,
@@ -59,8 +58,8 @@ def look_back_sums(df: DataFrame, key: str, t: str, v: str, row_id: str, setting
     levels so that a very busy key is spread over its days: the sum of whole earlier days
     (a running sum over one small row per key and day) plus the running sum within x's day.
     Rows with a null amount count as no row; sums over no amount are null.
-    ``row_id`` identifies the rows that get sums (unique where non-null; rows with a null
-    ``row_id`` only contribute history). ``exclude_self`` removes the row's own amount from ``recent``.
+    ``row_id`` identifies the rows that get sums and are returned (unique where non-null; rows
+    with a null ``row_id`` only contribute history). ``exclude_self`` removes the row's own amount from ``recent``.
     """
     d3 = settings.recent_days * MICROS_PER_DAY
     d33 = settings.baseline_days * MICROS_PER_DAY
@@ -98,7 +97,7 @@ def look_back_sums(df: DataFrame, key: str, t: str, v: str, row_id: str, setting
                  F.max(F.when(F.col("__which") == 1, F.col("__n"))).alias("__n3"),
                  F.max(F.when(F.col("__which") == 2, F.col("__s"))).alias("__s33"),
                  F.max(F.when(F.col("__which") == 2, F.col("__n"))).alias("__n33")))
-    out = (rows.join(wide, "__row", "left")
+    out = (rows.where(F.col("__row").isNotNull()).join(wide, "__row", "left")
                .join(totals.withColumnRenamed("__k", key), key, "left"))
     own_sum = F.coalesce(F.col(v), zero) if exclude_self else zero
     own_n = F.col(v).isNotNull().cast("long") if exclude_self else zero
@@ -115,21 +114,18 @@ def look_back_sums(df: DataFrame, key: str, t: str, v: str, row_id: str, setting
 def history_in_range(payments: DataFrame, ledger: DataFrame, settings: FraudSettings = DEFAULT_FRAUD) -> DataFrame:
     """Pairs (payment, ledger row of the same card with ``time_stamp >= t - 33d``).
 
-    The join is an equi-join on (card, day bucket): each payment is expanded
-    to the days from ``t - 33d`` to the ledger's last day, so a busy card's
-    work is spread over its days instead of one task comparing all its rows.
+    The join is an equi-join on (card, day): each payment is expanded to those days from
+    ``t - 33d`` on at which its card has ledger rows, so a busy card's work is spread over its
+    days and a wrong date far off adds no rows.
     """
-    last_day = ledger.agg(F.max(F.to_date("time_stamp"))).first()[0]
     hist = (ledger.where(F.col("card_num").isNotNull() & F.col("time_stamp").isNotNull())
             .select(F.col("id").alias("history_id"), "card_num", F.col("time_stamp").alias("h_ts"),
                     "transfer_value", F.to_date("time_stamp").alias("day")))
     start = F.col("time_stamp") - F.make_dt_interval(F.lit(settings.baseline_days))
-    last = F.lit(last_day).cast("date")
     probes = (payments.where(F.col("card_num").isNotNull() & F.col("time_stamp").isNotNull())
               .select("msg_id", "card_num", "time_stamp")
-              .where(F.to_date(start) <= last)
-              .select("msg_id", "card_num", "time_stamp",
-                      F.explode(F.sequence(F.to_date(start), last)).alias("day")))
+              .join(hist.select("card_num", "day").distinct(), "card_num")
+              .where(F.col("day") >= F.to_date(start)))
     cut_recent = F.col("time_stamp") - F.make_dt_interval(F.lit(settings.recent_days))
     return (probes.join(hist, ["card_num", "day"])
             .where(F.col("h_ts") >= start)
@@ -175,18 +171,22 @@ def gated(base: Column, is_sampled: Column, s: FraudSettings = DEFAULT_FRAUD) ->
     return F.coalesce(base > F.lit(s.threshold_velocity), F.lit(False)) | is_sampled
 
 
-def score_columns(df: DataFrame, s: FraudSettings = DEFAULT_FRAUD) -> DataFrame:
-    """Add cvc, amount, location, velocity (gated), base, sampled, gated, score and fraud.
-
-    Expects ``msg_id, cvc1, cvc2, transfer_value, available, location, recent, baseline``.
-    """
+def base_columns(df: DataFrame, s: FraudSettings = DEFAULT_FRAUD) -> DataFrame:
+    """Add cvc, amount, location_sig, their sum base, sampled and gated (whether velocity counts)."""
     out = (df.withColumn("cvc", cvc_signal(F.col("cvc1"), F.col("cvc2"), s))
              .withColumn("amount", amount_signal(F.col("transfer_value"), F.col("available"), s))
              .withColumn("location_sig", location_signal(F.col("location"), s))
-             .withColumn("velocity_raw", velocity_signal(F.col("recent"), F.col("baseline"), s))
              .withColumn("base", F.col("cvc") + F.col("amount") + F.col("location_sig"))
              .withColumn("sampled", sampled(F.col("msg_id"), s)))
-    out = out.withColumn("gated", gated(F.col("base"), F.col("sampled"), s))
+    return out.withColumn("gated", gated(F.col("base"), F.col("sampled"), s))
+
+
+def score_columns(df: DataFrame, s: FraudSettings = DEFAULT_FRAUD) -> DataFrame:
+    """Add cvc, amount, location, velocity (gated), base, sampled, gated, score and fraud.
+
+    Expects ``msg_id, cvc1, cvc2, transfer_value, available, location, recent, baseline``.
+    """
+    out = base_columns(df, s).withColumn("velocity_raw", velocity_signal(F.col("recent"), F.col("baseline"), s))
     out = out.withColumn("velocity", F.when(F.col("gated"), F.col("velocity_raw")).otherwise(F.lit(0.0)))
     out = out.withColumn("score", F.col("base") + F.col("velocity"))
     return out.withColumn("fraud", F.col("score") > F.lit(s.threshold_fraud))

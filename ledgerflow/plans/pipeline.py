@@ -28,7 +28,10 @@ OUTPUTS = ["outcomes", "ledger_transfers", "ledger_cards", "ledger_loans", "ledg
 def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame, loans: DataFrame,
                   cards: DataFrame, users: DataFrame, history: DataFrame, flows=ALL_FLOWS,
                   order_time: str = "time_stamp", settings: FraudSettings = DEFAULT_FRAUD) -> dict[str, DataFrame]:
-    """All outputs of one batch. ``messages`` is the envelope (already free of earlier batches' ids)."""
+    """All outputs of one batch. ``messages`` is the envelope (already free of earlier batches' ids).
+
+    New state comes only from flows that change it: accounts from the money flows, loans from loan payments.
+    """
     b = Batch(spark, None, settings, tables={"messages": messages, "accounts": accounts, "loans": loans,
                                              "cards": cards, "users": users, "card_transactions": history})
     routed = b.routed.persist()
@@ -45,7 +48,6 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
     out: dict[str, DataFrame] = {}
     type_of = F.when(F.col("flow") == settlement.FLOW_TRANSFER, F.lit("transaction")) \
         .when(F.col("flow") == settlement.FLOW_CARD, F.lit("card_transaction")).otherwise(F.lit("loan_payment"))
-    new_accounts, new_loans = accounts, loans
     if money:
         s = Settlement(b, flows=money, mode="serial", order_time=order_time)
         d = s.decisions
@@ -71,8 +73,8 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
                 F.lit(None).cast("int").alias("cvc2"), "location", "time_stamp", "status")
         if "loan" in money:
             out["ledger_loans"] = s.loan_ledger()
-        new_accounts = s.closing_accounts.select(postings.ACCOUNT_COLUMNS)
-        new_loans = s.closing_loans.select(postings.LOAN_COLUMNS)
+            out["loans"] = s.closing_loans.select(postings.LOAN_COLUMNS)
+        out["accounts"] = s.closing_accounts.select(postings.ACCOUNT_COLUMNS)
     if "stock" in flows:
         ticks = b.clean_ticks
         out["ledger_stocks"] = ticks
@@ -88,8 +90,6 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
     out["outcomes"] = outcomes
     out["dead_letters"] = dead.withColumn(
         "key", F.sha2(F.concat_ws(":", F.col("msg_id").cast("string"), F.coalesce(F.col("reason"), F.lit(""))), 256))
-    out["accounts"] = new_accounts
-    out["loans"] = new_loans
     out["seen"] = routed.select("msg_id")
     out[CACHED] = [routed]
     return out

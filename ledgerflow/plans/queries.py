@@ -152,6 +152,12 @@ def _scored(b: Batch) -> DataFrame:
     return b.card_checks.where(F.col("c_card_num").isNotNull() & F.col("a_id").isNotNull())
 
 
+def _paying(b: Batch) -> DataFrame:
+    """Unprocessed card payments whose card and card account exist, with the available funds."""
+    payers = decisions.card_payers(ingest.unprocessed(b.card_payments), b.t.cards, b.t.accounts)
+    return payers.where(F.col("c_card_num").isNotNull() & F.col("a_id").isNotNull())
+
+
 def fraud_cvc_signal(spark: SparkSession, folder: str) -> DataFrame:
     b = Batch(spark, folder)
     return ingest.unprocessed(b.card_payments).select(
@@ -165,7 +171,9 @@ def fraud_location_signal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_amount_signal(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(Batch(spark, folder)).select("msg_id", F.col("amount").alias("signal"))
+    b = Batch(spark, folder)
+    return _paying(b).select(
+        "msg_id", fraud.amount_signal(F.col("transfer_value"), F.col("available"), b.settings).alias("signal"))
 
 
 def fraud_velocity_signal(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +183,8 @@ def fraud_velocity_signal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_velocity_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return _scored(Batch(spark, folder)).select("msg_id", "base", "sampled", "gated")
+    b = Batch(spark, folder)
+    return fraud.base_columns(_paying(b), b.settings).select("msg_id", "base", "sampled", "gated")
 
 
 def fraud_score(spark: SparkSession, folder: str) -> DataFrame:
