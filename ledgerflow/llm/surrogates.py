@@ -3,7 +3,8 @@
 Detected entities (e-mail addresses, telephone numbers, card and account numbers, IP addresses,
 identity numbers, access tokens and names of persons) receive keyed surrogates of the same kind and
 format: digits stand for digits, letters for letters of the same case, a woman's name for a woman's
-name of the same script, and a valid check digit stays valid. The same entity gets the same
+name of the same script, and a valid check digit stays valid. Once a person is named in full, or by
+title and surname, every other mention of these names in the document is replaced too. The same entity gets the same
 surrogate in every document and spelling, and different entities get different ones: surrogates are
 compared over the whole corpus, and of two that collide one is drawn again.
 """
@@ -37,12 +38,34 @@ SYLLABLES = {
     "cyrillic": "ба бе бо ва ве да де до ка ко ла ле ло ма ме мо на не но ра ре ро са се со та те то".split(),
 }
 
+#: Words that stand between given names and surnames.
+PARTICLES = "von van der den de la del di da du le zu".split()
+#: Words that begin with a capital in headings and are no surnames.
+NO_SURNAMES = ("And At But By For From Had Has In Is Of On Or Said The To Was Will With Das Der Die Ist Mit Und War "
+               "Dans El En Est Et La Las Le Les Los Pour Y В И На С").split()
+
 _NAMES = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
-_SURNAME = r"(?P<surname>[A-ZÀ-ÞА-Я][a-zß-ÿа-я]+(?:-[A-ZÀ-ÞА-Я][a-zß-ÿа-я]+)?)"
-_PERSON = re.compile(rf"\b(?:(?:{'|'.join(TITLES)})\.? (?:(?P<given>{'|'.join(_NAMES)}) )?|(?P<first>{'|'.join(_NAMES)}) ){_SURNAME}")
+_GIVEN = rf"(?:(?:{'|'.join(_NAMES)}) )"
+_CAPITAL = "[" + "".join(c for c in map(chr, (*range(0x41, 0x250), *range(0x400, 0x530))) if c.isupper()) + "]"
+_WORD = rf"{_CAPITAL}[^\W\d_]+"
+_PERSON = re.compile(
+    rf"\b(?:(?:{'|'.join(TITLES)})\.? (?P<given>{_GIVEN}*)|(?P<first>{_GIVEN}+))(?:{_CAPITAL}\. ?)*(?:(?:{'|'.join(PARTICLES)}) )*"
+    rf"(?P<surname>(?!(?:{'|'.join(NO_SURNAMES)}|[IVX]+)\b)(?:[DO]['’])?{_WORD}(?:-{_WORD})*)")
+_CAPITALIZED = re.compile(rf"(?<![^\W\d_]){_WORD}")
+_LETTERS = re.compile(r"[^\W\d_]{2,}")
+#: How the access tokens of well-known services begin.
+_ISSUER = re.compile(
+    r"A[KS]IA(?=[0-9A-Z]{16})|AIza|gh[oprsu]_|github_pat_|glpat-|(?:sk|pk|rk)_(?:live|test)_|sk-(?:proj-|ant-)?|xox[abeprs]-"
+    r"|npm_|hf_|pypi-|shpat_|dop_v1_|SG\.|ya29\.|eyJ")
+_TOKEN = re.compile(
+    rf"(?P<issued>(?<![\w])(?:{_ISSUER.pattern})[0-9A-Za-z_-]{{16,}}(?:\.[0-9A-Za-z_-]+)*)"
+    r"|(?<![\w+/.-])(?!//)[0-9A-Za-z+/_-]{24,512}={0,2}(?![\w+/-])|(?<=/)[0-9A-Za-z_-]{24,512}(?![\w+-])", re.ASCII)
+_LONG_RUN = re.compile(r"[0-9A-Za-z+/_.-]{19}")  # no token is shorter
+_UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+_TURN = re.compile(r"(?<=[a-z])[A-Z](?![a-z]{2})|(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 _EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 _NUMBERS = re.compile(
-    r"(?P<secret>(?<![\w])(?=[0-9a-fA-F]*[0-9])(?=[0-9a-fA-F]*[a-fA-F])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![\w]))"
+    r"(?P<secret>(?<![\w])(?=[0-9a-fA-F]*[0-9])(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{32,128}(?![\w]))"
     r"|(?P<iban>(?<![\w])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w]))"
     r"|(?P<ip>(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9]))"
     r"|(?P<card>(?<![\w.-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\w]|[.-][0-9]))"
@@ -52,11 +75,40 @@ _NUMBERS = re.compile(
 _DIGIT = re.compile("[0-9]")
 
 
+def _persons(text: str) -> list[tuple[int, int, str, str]]:
+    """Find persons named in full or by title, and every other mention of their names."""
+    found, known = [], {}
+    for m in _PERSON.finditer(text):
+        for part in ("surname", "given", "first"):
+            for word in _LETTERS.finditer(m[part] or ""):
+                name, start = word[0], m.start(part)
+                kind = _NAMES[name] if part != "surname" else f"surname-{'cyrillic' if name[0] >= 'Ѐ' else 'latin'}"
+                entity = (kind, name.lower() if part == "surname" else name)
+                found.append((start + word.start(), start + word.end(), *entity))
+                if part != "surname" or name not in known:
+                    known[name] = known[name.upper()] = entity
+    named = {entity[0] for entity in found}
+    for m in _CAPITALIZED.finditer(text) if known else ():
+        if m.start() not in named:
+            name = m[0] if m[0] in known else m[0][:-1] if m[0][-1] in "sS" else ""  # a genitive
+            if name in known:
+                found.append((m.start(), m.start() + len(name), *known[name]))
+    return found
+
+
+def _is_token(m: re.Match) -> bool:
+    """Whether a run of characters is an access token: its issuer's prefix shows it, or letters and digits that
+    alternate more often than in words, names of variables and addresses."""
+    return bool(m["issued"]) or 5 * len(_TURN.findall(m[0])) >= len(m[0]) and not _UUID.fullmatch(m[0])
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Find entities in order, without overlaps: start, end, kind and the value in a common spelling."""
     found = []
     if "@" in text:
         found += [(m.start(), m.end(), "email", m[0].lower()) for m in _EMAIL.finditer(text)]
+    if _LONG_RUN.search(text):
+        found += [(m.start(), m.end(), "token", m[0]) for m in _TOKEN.finditer(text) if _is_token(m)]
     if _DIGIT.search(text):
         for m in _NUMBERS.finditer(text):
             kind, value = m.lastgroup, re.sub(r"[^\w+.]" if m.lastgroup == "ip" else r"[^\w+]", "", m[0]).lower()
@@ -68,13 +120,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
                 continue
             found.append((m.start(), m.end(), kind, value))
     if any(name in text for name in _NAMES) or any(title in text for title in TITLES):
-        for m in _PERSON.finditer(text):
-            for part in ("given", "first"):
-                if m[part]:
-                    found.append((*m.span(part), _NAMES[m[part]], m[part]))
-            script = "cyrillic" if m["surname"][0] >= "А" else "latin"
-            found.append((*m.span("surname"), f"surname-{script}", m["surname"].lower()))
-    found.sort()
+        found += _persons(text)
+    found.sort(key=lambda entity: (entity[0], -entity[1], entity[2]))
     kept, end = [], -1
     for entity in found:
         if entity[0] >= end:
@@ -88,6 +135,11 @@ def _luhn(digits: str) -> int:
     return sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(map(int, reversed(digits))))
 
 
+def _in_case(original: str, new: str) -> str:
+    """Give each letter the case of the character that it replaces."""
+    return "".join(b.upper() if a.isupper() else b for a, b in zip(original, new))
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """Draw the surrogate of an entity, in the common spelling of its kind."""
     seed = hashlib.blake2b(f"{kind}\0{value}\0{attempt}".encode(), key=key, digest_size=64).digest()
@@ -119,6 +171,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return ".".join([first, *(str(draw(range(1, 255))) for _ in range(3))])
     if kind == "secret":
         return alike(value, "abcdef")
+    if kind == "token":
+        issuer = _ISSUER.match(value)
+        kept = issuer.end() if issuer else 0
+        return value[:kept] + _in_case(value[kept:], alike(value[kept:]))
     if kind == "iban":
         body = alike(value[4:])
         number = "".join(str(int(c, 36)) for c in f"{body}{value[:2]}00")
@@ -136,10 +192,11 @@ def render(original: str, kind: str, new: str) -> str:
     if kind in ("email", "ip") or kind in GIVEN_NAMES:
         return new.upper() if original.isupper() else new
     if kind.startswith("surname"):
-        return new.capitalize()
+        return new.upper() if original.isupper() else new.capitalize()
+    if kind == "token":
+        return new
     rest = iter(new.lstrip("+"))
-    text = "".join(next(rest, "") if c.isalnum() else c for c in original)
-    return text.upper() if original.upper() == original else text
+    return _in_case(original, "".join(next(rest, "") if c.isalnum() else c for c in original))
 
 
 def _detect(batches):
