@@ -18,6 +18,7 @@ from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.page_text import extract_pages
 from ledgerflow.llm.sharding import shard_by_bytes
 from ledgerflow.llm.surrogates import replace_personal_data
+from ledgerflow.llm.tokenizer_alignment import align_tokenizers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +79,8 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids, packed into rows of 2048."""
     return pack_documents(_table(spark, folder, "documents"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
+    return align_tokenizers(_table(spark, folder, "documents"), digest=True).withColumnRenamed("groups", "groups_sha256")
