@@ -19,6 +19,7 @@ from ledgerflow.llm.page_text import extract_pages
 from ledgerflow.llm.sharding import shard_by_bytes
 from ledgerflow.llm.surrogates import replace_personal_data
 from ledgerflow.llm.tokenizer_alignment import align_tokenizers
+from ledgerflow.llm.top_matches import top_matches
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +85,9 @@ def packed_token_rows(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
     return align_tokenizers(_table(spark, folder, "documents"), digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return top_matches(vectors, vectors.where("vec_id % 50 = 0"), k=5)
