@@ -64,8 +64,8 @@ def _brute_force(rows):
     return found
 
 
-@pytest.mark.parametrize("common,wide", [(400_000, 4096), (50, 3)])
-def test_alignment_equals_brute_force(spark, rows, monkeypatch, common, wide):
+@pytest.mark.parametrize("common", [400_000, 50])
+def test_alignment_equals_brute_force(spark, rows, monkeypatch, common):
     monkeypatch.setattr(tokenizer_alignment, "COMMON_PAIRS", common)
     docs = spark.createDataFrame(rows, "doc_id long, text string, pair string").repartition(3)
     found = {r[0]: tuple(r[1:]) for r in tokenizer_alignment.align_tokenizers(docs).collect()}
