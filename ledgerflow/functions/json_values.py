@@ -22,12 +22,15 @@ DIGITS_PATTERN = r"^[0-9]+\z"
 def decode(raw: Column) -> Column:
     """JSON object text to ``map<string, variant>``; null when the whole text is not one JSON object.
 
-    The text is parsed as a member of an object that ends in a mark. The parser stops at the first
-    complete value, so without the mark any text could follow the message unnoticed.
+    The parser stops at the first complete value, so the text is parsed as the first of two list items. The
+    second holds the text's own digest: no text can close the list early, or add items, and still end with it.
     """
-    whole = F.from_json(F.concat(F.lit('{"message":'), raw, F.lit(',"end":1}')),
-                        "message map<string,variant>, end int", JSON_OPTIONS)
-    return F.get(F.filter(F.array(whole), lambda x: x["end"] == 1), F.lit(0))["message"]
+    digest = F.sha2(raw, 256)
+    items = F.from_json(F.concat(F.lit("["), raw, F.lit(',{"'), digest, F.lit('":0}]')),
+                        "array<map<string,variant>>", JSON_OPTIONS)
+    whole = F.filter(F.array(F.struct(items.alias("items"))),
+                     lambda x: (F.size(x["items"]) == 2) & F.map_contains_key(x["items"][1], digest))
+    return F.get(whole, F.lit(0))["items"][0]
 
 
 def kind(v: Column) -> Column:

@@ -517,7 +517,13 @@ def _affected_payers(ctx: DataFrame, before: DataFrame | None, after: DataFrame)
 
 def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None,
            ctx_is_materialized: bool = False) -> DataFrame:
-    """Decide money messages in order.
+    """The decisions of ``settle_in_rounds``."""
+    return settle_in_rounds(ctx, mode, options, ctx_is_materialized)[0]
+
+
+def settle_in_rounds(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None,
+                     ctx_is_materialized: bool = False) -> tuple[DataFrame, int]:
+    """Decide money messages in order; also returns the number of rounds it took.
 
     ``ctx`` comes from ``money_context``. Returns ``msg_id, flow, status, reason, fraud_score``
     for every message of ``ctx``: recorded ones have a status, dead letters a reason.
@@ -571,4 +577,4 @@ def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = N
         if done:
             remove_scratch(spark, done)
     result = decided.select("msg_id", "flow", "status", "reason", "fraud_score")
-    return result.unionByName(static)
+    return result.unionByName(static), rounds

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import config
+from ledgerflow.functions import json_values as J
+from ledgerflow.functions.redaction import SECRET_KEYS, blank_secrets
 from ledgerflow.operators import ingest, reports, state
 from ledgerflow.plans import pipeline, queries
 from ledgerflow.plans.context import Batch
@@ -184,6 +186,21 @@ def update_loans(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, "loans", {"loans": queries.merge_loan_state(spark, folder)}).read("loans")
 
 
+def scrub_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the messages and the card ledger without PINs and card codes; return the messages.
+
+    Text that is not a JSON object may hide a code, so none of it is kept.
+    """
+    t = Batch(spark, folder).t
+    messages = ingest.unique_messages(t.messages)
+    is_object = J.decode(F.col("raw")).isNotNull()
+    store = _publish(spark, "scrubbed", {
+        "messages": messages.withColumn("raw", blank_secrets(F.when(is_object, F.col("raw")))),
+        "card_transactions": t.card_transactions.withColumns(
+            {c: F.lit(None).cast(t.card_transactions.schema[c].dataType) for c in SECRET_KEYS})})
+    return store.read("messages").select("msg_id", "raw")
+
+
 def refund_double_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Refund payments that were accepted again because the producer sent them again.
 

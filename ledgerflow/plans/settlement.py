@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import config
-from ledgerflow.operators import ingest, settlement
+from ledgerflow.operators import ingest, payment_chains, settlement
 from ledgerflow.plans.context import Batch
 from ledgerflow.session import materialize
 
@@ -65,9 +65,26 @@ class Settlement:
         return materialize(ctx, "settle-context")[0]
 
     @cached_property
+    def _decided(self) -> tuple[DataFrame, int]:
+        decisions, rounds = settlement.settle_in_rounds(self.context, self.mode, ctx_is_materialized=True)
+        return materialize(decisions, "settled")[0], rounds
+
+    @property
     def decisions(self) -> DataFrame:
         """``msg_id, flow, status, reason, fraud_score`` for every unprocessed money message."""
-        return materialize(settlement.settle(self.context, self.mode, ctx_is_materialized=True), "settled")[0]
+        return self._decided[0]
+
+    @property
+    def rounds(self) -> int:
+        """How many rounds the decisions took."""
+        return self._decided[1]
+
+    @cached_property
+    def recorded_payments(self) -> DataFrame:
+        """Every recorded message with its parties, status and place in the order of decisions."""
+        parties = self.context.select("msg_id", "order_key", "payer", F.expr("nullif(payee, -1)").alias("payee"),
+                                      F.expr("nullif(loan_id, -1)").alias("loan_id"), "amount_c")
+        return self.decisions.where("status is not null").select("msg_id", "flow", "status").join(parties, "msg_id")
 
     @cached_property
     def recorded(self) -> DataFrame:
@@ -195,6 +212,31 @@ def freeze_propagation(spark: SparkSession, folder: str) -> DataFrame:
                     F.when(F.col("ph"), F.col("p_msg")).otherwise(F.col("q_msg")).alias("freezing_msg_id")))
 
 
+def fraud_money_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that received money from accounts frozen for fraud, directly or through others.
+
+    For every such account: the fewest transfers that lie between, and when the money first arrived.
+    """
+    s = Settlement(Batch(spark, folder))
+    moves = s.recorded_payments.where(
+        (F.col("flow") == settlement.FLOW_TRANSFER) & (F.col("status") == config.ACCEPTED) & (F.col("amount_c") > 0))
+    trail = payment_chains.trace_receipts(moves, s.frozen.select(F.col("id").alias("account")))
+    return trail.select(F.col("account").alias("account_id"), "hops",
+                        F.timestamp_micros("first.order_key").alias("first_received"))
+
+
+def settlement_rounds_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rounds settlement took and how long its longest chain of dependent accounts is.
+
+    Settlement has to pass the effects of a payment on to other accounts; the chain says how often in a row.
+    """
+    s = Settlement(Batch(spark, folder))
+    known = s.recorded_payments.where(F.col("status") != config.NO_SUCH_CARD)
+    return s.decisions.agg(F.count("status").alias("messages")).select(
+        "messages", F.lit(payment_chains.longest_chain(known)).cast("long").alias("longest_chain"),
+        F.lit(s.rounds).cast("long").alias("rounds"))
+
+
 def snapshot_vs_serial(spark: SparkSession, folder: str) -> DataFrame:
     b = Batch(spark, folder)
     snap = (b.decided_transfers.select("msg_id", F.lit("transfer").alias("flow"), "status")

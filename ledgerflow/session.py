@@ -8,10 +8,11 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings that results depend on: timestamps are UTC, ANSI arithmetic on.
+# Settings that results depend on: timestamps are UTC, ANSI arithmetic on, JSON objects may repeat a key.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings for throughput at scale; callers may override them.
