@@ -27,6 +27,7 @@ from __future__ import annotations
 import logging
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -518,12 +519,20 @@ def _affected_payers(ctx: DataFrame, before: DataFrame | None, after: DataFrame)
 def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None,
            ctx_is_materialized: bool = False) -> DataFrame:
     """The decisions of ``settle_in_rounds``."""
-    return settle_in_rounds(ctx, mode, options, ctx_is_materialized)[0]
+    return settle_in_rounds(ctx, mode, options, ctx_is_materialized).decisions
+
+
+class Settled(NamedTuple):
+    """Decisions, the number of rounds that they took, and the scratch table that holds them."""
+
+    decisions: DataFrame
+    rounds: int
+    path: str
 
 
 def settle_in_rounds(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None,
-                     ctx_is_materialized: bool = False) -> tuple[DataFrame, int]:
-    """Decide money messages in order; also returns the number of rounds it took.
+                     ctx_is_materialized: bool = False) -> Settled:
+    """Decide money messages in order.
 
     ``ctx`` comes from ``money_context``. Returns ``msg_id, flow, status, reason, fraud_score``
     for every message of ``ctx``: recorded ones have a status, dead letters a reason.
@@ -577,4 +586,4 @@ def settle_in_rounds(ctx: DataFrame, mode: str = "serial", options: FoldOptions
         if done:
             remove_scratch(spark, done)
     result = decided.select("msg_id", "flow", "status", "reason", "fraud_score")
-    return result.unionByName(static), rounds
+    return Settled(result.unionByName(static), rounds, path)

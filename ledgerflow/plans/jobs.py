@@ -7,6 +7,8 @@ commits it last, so a rerun of the same batch replaces its files.
 from __future__ import annotations
 
 import uuid
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from ledgerflow.plans.context import Batch
 from ledgerflow.plans.settlement import Settlement
 from ledgerflow.session import materialize, scratch_path
 from ledgerflow.sources.store import BatchStore
-from ledgerflow.sources.tables import CARD_LEDGER, TABLE_KEYS
+from ledgerflow.sources.tables import CARD_LEDGER, TABLE_KEYS, Tables
 
 
 def ingest_job(spark: SparkSession, folder: str, out_root: str, batch_id: int = 0) -> BatchStore:
@@ -76,26 +78,69 @@ def money_job(spark: SparkSession, folder: str, out_root: str, flows=("transfer"
     """
     t = Batch(spark, folder).t
     store = BatchStore(spark, out_root)
-    accounts = store.read_latest("accounts", before=batch_id) or t.accounts
-    loans = store.read_latest("loans", before=batch_id) or t.loans
-    messages, history = t.messages, t.card_transactions
-    earlier = store.read("card_history", schema=CARD_LEDGER, upto=batch_id - 1)
-    if earlier is not None:
-        history = history.unionByName(earlier)
+    messages = t.messages
     done = store.read("outcomes", upto=batch_id - 1)
     if done is not None:
         messages = messages.join(done.select("msg_id"), "msg_id", "left_anti").select(messages.columns)
-    out = pipeline.process_batch(spark, messages, accounts, loans, t.cards, t.users, history, flows=flows)
-    names = sorted({n for f in flows for n in FLOW_OUTPUTS[f]})
+    settle_batch(store, t, messages, batch_id, flows)
+    outcomes = store.read("outcomes", upto=batch_id)
+    return (outcomes.where(F.col("outcome") == "skipped").groupBy("flow")
+            .agg(F.count(F.lit(1)).alias("skipped")))
+
+
+def settle_batch(store: BatchStore, tables: Tables, messages: DataFrame, batch_id: int, flows) -> None:
+    """Decide ``messages`` against the state that earlier batches left, or else ``tables``, and publish the outputs.
+
+    ``state_changes`` holds every account and loan whose balance or active flag the batch changed.
+    """
+    before = {kind: store.read_latest(kind, before=batch_id) or getattr(tables, kind) for kind in ("accounts", "loans")}
+    history = tables.card_transactions
+    earlier = store.read("card_history", schema=CARD_LEDGER, upto=batch_id - 1)
+    if earlier is not None:
+        history = history.unionByName(earlier)
+    out = pipeline.process_batch(store.spark, messages, before["accounts"], before["loans"], tables.cards, tables.users,
+                                 history, flows=flows)
+    names = {n for f in flows for n in FLOW_OUTPUTS[f]}
+    outputs = {name: out[name] for name in sorted(names)}
+    changes = [_changes(before[kind], out[kind], kind) for kind in before if kind in names]
+    if changes:
+        outputs["state_changes"] = reduce(DataFrame.unionByName, changes)
     try:
-        for name in names:
-            store.write(name, batch_id, out[name])
+        store.write_all(batch_id, outputs)
         store.commit(batch_id)
     finally:
         pipeline.release(out)
-    outcomes = store.read("outcomes", upto=batch_id)
-    return (outcomes.where(F.col("outcome") == "skipped").groupBy("flow")
-            .agg(F.count(F.lit(1)).alias("skipped")))
+
+
+def _changes(before: DataFrame, after: DataFrame, kind: str) -> DataFrame:
+    """Rows of ``after`` with a balance or active flag other than ``before``."""
+    old = before.select("id", F.struct("balance", "active").alias("old"))
+    return after.join(old, "id").where(~F.struct("balance", "active").eqNullSafe(F.col("old"))).select(
+        F.lit(kind.removesuffix("s")).alias("kind"), "id", "balance", "active")
+
+
+def settle_days(spark: SparkSession, folder: str, out_root: str, days: list[date] | None = None) -> BatchStore:
+    """Settle the money messages that arrived on each day as a batch of its own, in the order of days.
+
+    Each day starts from the state that the day before left in the store. ``days`` names the days to settle,
+    all days of the message table by default. A day settled again takes the place of its first run; settle
+    the days after it again as well if its messages have changed.
+    """
+    t = Batch(spark, folder).t
+    store = BatchStore(spark, out_root)
+    day = F.to_date("arrived_at")
+    if days is None:
+        days = [r.day for r in t.messages.select(day.alias("day")).distinct().where("day is not null").collect()]
+    for each in sorted(days):
+        arrived = t.messages.where((F.col("arrived_at") >= F.lit(each).cast("timestamp"))
+                                   & (F.col("arrived_at") < F.lit(each + timedelta(1)).cast("timestamp")))
+        settle_batch(store, t, arrived, day_batch(each), tuple(pipeline.MONEY_FLOWS))
+    return store
+
+
+def day_batch(day: date) -> int:
+    """The batch number of a day, such as 20260301."""
+    return int(day.strftime("%Y%m%d"))
 
 
 # ---- one batch into a store of its own; each returns the job's main table as written --------
@@ -145,6 +190,13 @@ def settle_all_flows(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(store.read("loans").select(F.lit("loan").alias("kind"), "id", "balance", "active")))
 
 
+def daily_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Settle day by day; return each day's changed accounts and loans as they stood when the day was settled."""
+    store = settle_days(spark, folder, _new_root(spark, "daily"))
+    day = F.to_date(F.col("batch_id").cast("string"), "yyyyMMdd")
+    return store.read("state_changes", with_batch=True).select(day.alias("day"), "kind", "id", "balance", "active")
+
+
 def route_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Write one typed table per flow and the dead letters; return where each message went."""
     return ingest_job(spark, folder, _new_root(spark, "ingest")).read("routes")

@@ -50,6 +50,7 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
         .when(F.col("flow") == settlement.FLOW_CARD, F.lit("card_transaction")).otherwise(F.lit("loan_payment"))
     if money:
         s = Settlement(b, flows=money, mode="serial", order_time=order_time)
+        out[SETTLEMENT] = s
         d = s.decisions
         outcomes = outcomes.unionByName(d.select(
             "msg_id", type_of.alias("flow"),
@@ -95,10 +96,12 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
     return out
 
 
-CACHED = "_cached"
+CACHED, SETTLEMENT = "_cached", "_settlement"
 
 
 def release(out: dict) -> None:
-    """Unpersist what ``process_batch`` cached for its outputs."""
+    """Drop what ``process_batch`` cached and the tables that it wrote on the way; its outputs are gone then."""
     for df in out.get(CACHED, []):
         df.unpersist()
+    if SETTLEMENT in out:
+        out[SETTLEMENT].remove_scratch()

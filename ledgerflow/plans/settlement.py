@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerflow import config
 from ledgerflow.operators import ingest, payment_chains, settlement
 from ledgerflow.plans.context import Batch
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize, remove_scratch
+
 
 def _type_name():
     return (F.when(F.col("flow") == settlement.FLOW_TRANSFER, F.lit("transaction"))
@@ -38,6 +39,17 @@ class Settlement:
         self.flows = set(flows)
         self.mode = mode
         self.order_time = order_time
+        self._scratch: list[str] = []
+
+    def _written(self, table: DataFrame, label: str) -> DataFrame:
+        table, path = materialize(table, label)
+        self._scratch.append(path)
+        return table
+
+    def remove_scratch(self) -> None:
+        """Delete the tables behind this run, once everything that is needed of it has been written."""
+        while self._scratch:
+            remove_scratch(self.b.spark, self._scratch.pop())
 
     def _inputs(self):
         b = self.b
@@ -62,12 +74,14 @@ class Settlement:
         ctx = settlement.money_context(tr, cp, lp, b.t.accounts, b.t.cards, b.t.loans, b.t.card_transactions,
                                        order_time=self.order_time, settings=b.settings,
                                        null_time_is_dead=(self.mode != "ordered"))
-        return materialize(ctx, "settle-context")[0]
+        return self._written(ctx, "settle-context")
 
     @cached_property
     def _decided(self) -> tuple[DataFrame, int]:
-        decisions, rounds = settlement.settle_in_rounds(self.context, self.mode, ctx_is_materialized=True)
-        return materialize(decisions, "settled")[0], rounds
+        run = settlement.settle_in_rounds(self.context, self.mode, ctx_is_materialized=True)
+        decisions = self._written(run.decisions, "settled")
+        remove_scratch(self.b.spark, run.path)
+        return decisions, run.rounds
 
     @property
     def decisions(self) -> DataFrame:

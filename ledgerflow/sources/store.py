@@ -12,11 +12,13 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+WRITES_AT_ONCE = 4
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -40,9 +42,18 @@ class BatchStore:
     def _folder(self, table: str, batch_id: int, attempt: str) -> str:
         return os.path.join(self.root, table, f"batch_id={batch_id}", f"attempt={attempt}")
 
+    def _attempt(self, batch_id: int) -> str:
+        return self._attempts.setdefault(batch_id, f"a{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
     def write(self, table: str, batch_id: int, df: DataFrame) -> None:
-        attempt = self._attempts.setdefault(batch_id, f"a{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("overwrite").parquet(self._folder(table, batch_id, attempt))
+        df.write.mode("overwrite").parquet(self._folder(table, batch_id, self._attempt(batch_id)))
+
+    def write_all(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
+        """Write several tables of a batch, a few at a time: small tables leave most of a cluster idle."""
+        self._attempt(batch_id)
+        with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+            for done in [pool.submit(self.write, name, batch_id, df) for name, df in tables.items()]:
+                done.result()
 
     def commit(self, batch_id: int) -> None:
         """Publish what this store has written for the batch since it was last published."""
@@ -67,15 +78,18 @@ class BatchStore:
         folders = [self._folder(table, b, attempt) for b, attempt in sorted(self._published().items()) if keep(b)]
         return [folder for folder in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(folder))]
 
-    def read(self, table: str, schema=None, upto: int | None = None) -> DataFrame | None:
-        """All committed batches of ``table`` (up to and including ``upto``), or None when there are none."""
+    def read(self, table: str, schema=None, upto: int | None = None, with_batch: bool = False) -> DataFrame | None:
+        """All committed batches of ``table`` (up to and including ``upto``), or None when there are none.
+
+        ``with_batch`` keeps the column ``batch_id``.
+        """
         paths = self._versions(table, lambda b: upto is None or b <= upto)
         if not paths:
             return None
         reader = self.spark.read.option("basePath", self.path(table))
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths).drop("batch_id", "attempt")
+        return reader.parquet(*paths).drop("attempt", *([] if with_batch else ["batch_id"]))
 
     def read_latest(self, table: str, before: int | None = None) -> DataFrame | None:
         """The newest committed version of a snapshot table written before batch ``before``."""
