@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ BLOCKS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre search section select "
     "summary table tbody td tfoot th thead title tr ul".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style noscript template textarea svg iframe object math canvas audio video".split())
+HIDDEN = frozenset("script style noscript template textarea svg iframe object canvas audio video".split())
 #: Opening one of these ends an open element of the set, up to the given containers.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
@@ -23,10 +24,12 @@ _WORD = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """One leaf block: its text, the tags around it, the words of their class, id and role, and its linked characters."""
+    """One leaf block: its text, the innermost tag and all tags around it, the words of their class, id and role,
+    and its linked characters."""
 
     text: str
-    tags: tuple[str, ...]
+    tag: str
+    tags: frozenset[str]
     names: frozenset[str]
     linked: int
 
@@ -35,14 +38,23 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """Read the leaf blocks of a page in order.
 
     Character references are decoded, and white space inside a block becomes one space. Scripts,
-    styles and other hidden elements are left out. Unclosed, crossed and cut-off tags are accepted.
+    styles and other hidden elements are left out. Unclosed, crossed and cut-off tags are accepted. Nested elements
+    share what they have in common, so time and memory grow with the page however deep it nests.
     """
     html = html or ""
     found: list[Block] = []
-    stack: list[tuple[tuple[str, ...], frozenset[str]]] = [((), frozenset())]  # all tags and names so far
+    stack = [("", frozenset(), frozenset())]  # of each open element: its tag, and all tags and names so far
+    places = defaultdict(list)  # where each tag stands in the stack
     pieces: list[str] = []
     anchor, linked, at = False, 0, 0
 
+    def innermost(tags) -> int:
+        return max((places[tag][-1] for tag in tags if places[tag]), default=0)
+
+    def close(place: int):
+        while len(stack) > place > 0:
+            places[stack.pop()[0]].pop()
+
     def flush():
         nonlocal linked
         text = " ".join("".join(pieces).split())
@@ -63,6 +75,8 @@ def leaf_blocks(html: str | None) -> list[Block]:
         tag = (match[2] or match[5] or "").lower()
         closing = match[1] or match[4]
         if tag in HIDDEN and not closing:
+            if tag == "svg" and (match[3] or match[6] or "").endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag == "a":
@@ -72,26 +86,20 @@ def leaf_blocks(html: str | None) -> list[Block]:
         elif tag in BLOCKS:
             flush()
             anchor = False
-            tags = stack[-1][0]
             if closing:
-                if tag in tags:
-                    del stack[len(tags) - tags[::-1].index(tag):]
+                close(innermost((tag,)))
                 continue
-            if "p" in tags:
-                del stack[tags.index("p") + 1:]
+            close(innermost(("p",)))
             ends, within = _ENDS.get(tag, ((), ()))
-            for depth in range(len(stack) - 1, 0, -1) if ends else ():
-                if stack[depth][0][-1] in within:
-                    break
-                if stack[depth][0][-1] in ends:
-                    del stack[depth:]
-                    break
+            if innermost(ends) > innermost(within):
+                close(innermost(ends))
             if tag != "hr":
-                tags, names = stack[-1]
+                _, tags, names = stack[-1]
                 own = " ".join(a or b or c for a, b, c in _NAMES.findall(match[3] or match[6] or ""))
                 if own:
                     names = names.union(_WORD.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", " ", own).lower()))
-                stack.append(((*tags, tag), names))
+                places[tag].append(len(stack))
+                stack.append((tag, tags if tag in tags else tags | {tag}, names))
     say(html[at:])
     flush()
     return found

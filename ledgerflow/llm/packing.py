@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 
 ROW_TOKENS = 2048
@@ -21,6 +23,9 @@ GROUP_TOKENS = 4_000_000
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The split pattern fails on runs of white space of about a million characters; runs this long are encoded apart.
+LONG_SPACE = 1 << 16
+
 SCHEMA = ("pack_id string, n_tokens int, ids binary, segment_ends array<int>, positions binary, "
           "doc_ids array<long>, parts array<int>")
 
@@ -73,13 +78,27 @@ def pack_sizes(sizes: list[int], row_tokens: int) -> list[list[int]]:
     return rows
 
 
-def load_encoding(path: str):
-    """The tokenizer of a rank file; the id after its last one is free and marks the end of a document."""
-    import tiktoken
+class Encoder:
+    """The tokenizer of a rank file; ``end``, the id after its last one, is free and marks the end of a document."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
+        self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+        self.end = self.words.max_token_value + 1
+        if self.end > np.iinfo("<u2").max:
+            raise ValueError("ids are written in 16 bits; the vocabulary is larger")
 
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    def encode(self, text: str, long_space: int = LONG_SPACE) -> np.ndarray:
+        """The ids of a text. A long run of white space is one piece, but for a last character that leads a word."""
+        found, at = [], 0
+        for run in re.finditer(rf"[^\S\x1c-\x1f]{{{long_space},}}", text):
+            end = run.end() - (run.end() < len(text))
+            found += (self.words.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                      self.spaces.encode_to_numpy(text[run.start():end], disallowed_special=()))
+            at = end
+        return np.concatenate([*found, self.words.encode_to_numpy(text[at:], disallowed_special=())])
 
 
 def _pack(parts: list[tuple[int, int, np.ndarray]], row_tokens: int, end: int, name: str) -> pa.RecordBatch:
@@ -118,13 +137,13 @@ def pack_documents(docs: DataFrame, ranks: str | bytes | None = None, row_tokens
     def run(batches):
         from pyspark import TaskContext
 
-        encoding = load_encoding(path)
-        end, task, group = encoding.max_token_value + 1, TaskContext.get().partitionId(), 0
+        encoder = Encoder(path)
+        end, task, group = encoder.end, TaskContext.get().partitionId(), 0
         parts: list[tuple[int, int, np.ndarray]] = []
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()), end).astype("<u2")
+                ids = np.append(encoder.encode(text.as_py() or ""), end).astype("<u2")
                 parts += [(doc_id, k, ids[at:at + row_tokens]) for k, at in enumerate(range(0, len(ids), row_tokens))]
                 held += len(ids)
                 if held >= GROUP_TOKENS:

@@ -26,8 +26,8 @@ MOST_KNOWN = 100_000
 
 def around(block: Block) -> list[str]:
     """Features of where a block stands: the tags around it and the names that they bear."""
-    return [f"in {tag}" for tag in set(block.tags)] + [f"named {name}" for name in block.names] + [
-        "any", f"tag {block.tags[-1] if block.tags else ''}"]
+    return [f"in {tag}" for tag in block.tags] + [f"named {name}" for name in block.names] + [
+        "any", f"tag {block.tag}"]
 
 
 def shape(block: Block, first: bool, last: bool) -> list[str]:
@@ -47,7 +47,7 @@ class Chain:
 
     def _around(self, block: Block) -> float:
         """The score of a block's surroundings, which a page's blocks and a site's pages share."""
-        key = (block.tags, block.names)
+        key = (block.tag, block.tags, block.names)
         if key not in self.known:
             if len(self.known) >= MOST_KNOWN:
                 self.known.clear()

@@ -65,25 +65,56 @@ def map_table(spark: SparkSession, plan: list[int], version: int) -> DataFrame:
     return spark.range(1).select(F.lit(version).alias("version"), F.posexplode(shards).alias("slot", "shard"))
 
 
-def shard_by_bytes(docs: DataFrame, shards: int = 24) -> DataFrame:
+def size_of(text: Column) -> Column:
+    """The bytes that a record takes: those of its UTF-8 text (none if null) plus 8."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long")
+
+
+def slot_map(rows: DataFrame, shards: int, earlier: DataFrame | None = None) -> DataFrame:
+    """The slot map for ``rows`` of ``virtual_slot`` and ``size``, with ``bytes`` and ``rows`` of each slot.
+
+    With an ``earlier`` map (``version``, ``slot``, ``shard``) the new one is its next version and moves few slots.
+    """
+    scratch = Scratch(rows.sparkSession)
+    held = scratch.keep(rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")),
+                        "slot-sizes")  # one row a slot: at most SLOTS
+    sizes = {row.virtual_slot: row.bytes for row in held.select("virtual_slot", "bytes").collect()}
+    if earlier is None:
+        version, plan = 1, assign_slots(sizes, shards)
+    else:
+        old = sorted(earlier.select("slot", "shard", "version").collect())
+        version, plan = old[0].version + 1, rebalance([row.shard for row in old], sizes, shards)
+    plan = scratch.keep(map_table(rows.sparkSession, plan, version), "slot-map")
+    return plan.join(held, plan.slot == held.virtual_slot, "left").select("version", "slot", "shard", "bytes", "rows")
+
+
+def place_in_shards(docs: DataFrame, shards: int = 24, earlier: DataFrame | None = None) -> DataFrame:
+    """The documents with ``shard``, ``virtual_slot`` and ``map_version``, which replace columns of these names.
+
+    Shards hold nearly the same number of bytes. Copies of a ``doc_id`` share a shard. No text is shuffled.
+    """
+    slot = slot_of(F.col("doc_id"))
+    placed = slot_map(docs.select(slot.alias("virtual_slot"), size_of(F.col("text")).alias("size")), shards, earlier)
+    placed = placed.select(F.col("slot").alias("virtual_slot"), "shard", F.col("version").alias("map_version"))
+    return (docs.drop("shard", "map_version").withColumn("virtual_slot", slot)
+            .join(F.broadcast(placed), "virtual_slot")
+            .select([c for c in docs.columns if c not in placed.columns] + ["shard", "virtual_slot", "map_version"]))
+
+
+def shard_by_bytes(docs: DataFrame, shards: int = 24, earlier: DataFrame | None = None) -> DataFrame:
     """Place every document so that shards hold nearly the same number of bytes.
 
-    A record takes the UTF-8 bytes of its text (none for a null text) plus 8. Returns ``doc_id``,
-    ``size``, ``text_crc32`` (null for a null text), ``law`` (always ``bytes``), ``shard``, ``slot``
-    (the record's place in its shard, counted from 0 without gaps), ``grown_shard`` (null: only a
-    sharding by key alone could promise it), ``virtual_slot`` and ``map_version``.
+    Returns ``doc_id``, ``size`` (see ``size_of``), ``text_crc32`` (null for a null text), ``law`` (always
+    ``bytes``), ``shard``, ``slot`` (the record's place in its shard, counted from 0 without gaps), ``grown_shard``
+    (null: only a sharding by key alone could promise it), ``virtual_slot`` and ``map_version``. After growth,
+    give the ``earlier`` map to keep most documents where they are.
     """
-    scratch = Scratch(docs.sparkSession)
-    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long")
-    rows = docs.select("doc_id", size.alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+    rows = docs.select("doc_id", size_of(F.col("text")).alias("size"),
+                       F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
                        slot_of(F.col("doc_id")).alias("virtual_slot"))
-    held = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    held = scratch.keep(held, "slot-sizes")  # one row a slot: at most SLOTS
-    sizes = {row.virtual_slot: row.bytes for row in held.select("virtual_slot", "bytes").collect()}
-    plan = scratch.keep(map_table(docs.sparkSession, assign_slots(sizes, shards), 1), "slot-map")
     before = Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    placed = plan.join(held, plan.slot == held.virtual_slot).select(
-        F.col("version").alias("map_version"), "virtual_slot", "shard",
+    placed = slot_map(rows, shards, earlier).where("rows > 0").select(
+        F.col("version").alias("map_version"), F.col("slot").alias("virtual_slot"), "shard",
         F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
     within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32"))
     return rows.withColumn("within", within).join(F.broadcast(placed), "virtual_slot").select(

@@ -59,7 +59,7 @@ _ISSUER = re.compile(
     r"|npm_|hf_|pypi-|shpat_|dop_v1_|SG\.|ya29\.|eyJ")
 _TOKEN = re.compile(
     rf"(?P<issued>(?<![\w])(?:{_ISSUER.pattern})[0-9A-Za-z_-]{{16,}}(?:\.[0-9A-Za-z_-]+)*)"
-    r"|(?<![\w+/.-])(?!//)[0-9A-Za-z+/_-]{24,512}={0,2}(?![\w+/-])|(?<=/)[0-9A-Za-z_-]{24,512}(?![\w+-])", re.ASCII)
+    r"|(?<![\w+/.-])(?!//)[0-9A-Za-z+/_-]{24,}={0,2}(?![\w+/-])|(?<=/)[0-9A-Za-z_-]{24,}(?![\w+-])", re.ASCII)
 _LONG_RUN = re.compile(r"[0-9A-Za-z+/_.-]{19}")  # no token is shorter
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 _TURN = re.compile(r"(?<=[a-z])[A-Z](?![a-z]{2})|(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
@@ -72,6 +72,8 @@ _NUMBERS = re.compile(
     r"|(?P<identity>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w.+-])(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}"
     r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4})(?![\w]|[.-][0-9]))")
+#: Words before a number that make it a card or account number whatever its check digit.
+_ANNOUNCED = re.compile(r"\b(?:card|account|karte|konto|carte|compte|tarjeta|cuenta|карт[аыу]|сч[её]т)[^\W\d_]*[^\d\n]{0,12}\Z", re.I)
 _DIGIT = re.compile("[0-9]")
 
 
@@ -116,6 +118,8 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
                 if any(int(part) > 255 for part in value.split(".")):
                     continue
                 value = ".".join(str(int(part)) for part in value.split("."))
+            elif kind == "card" and _luhn(value) % 10 and not _ANNOUNCED.search(text, max(0, m.start() - 40), m.start()):
+                continue  # a time stamp, a book number or another long number
             elif kind == "iban" and not _DIGIT.search(m[0][4:]):
                 continue
             found.append((m.start(), m.end(), kind, value))

@@ -6,6 +6,7 @@ The rows include null, empty and repeated texts, and columns that the operations
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -106,6 +107,27 @@ def test_shards(docs, texts):
         assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
 
 
+def test_shards_are_balanced_and_a_later_map_moves_few_documents(spark):
+    rows = [(k, "é" * (k % 97), "x", k) for k in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shard long")
+    first = sharding.shard_by_bytes(docs, 4)
+    sizes = Counter()
+    for r in first.collect():
+        sizes[r.shard] += r.size
+        assert r.text_crc32 == zlib.crc32(("é" * (r.doc_id % 97)).encode())
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+    placed = sharding.place_in_shards(docs, 4)
+    assert placed.columns == ["doc_id", "text", "source", "shard", "virtual_slot", "map_version"]
+    before = {r.doc_id: r.shard for r in placed.collect()}
+    assert before == {r.doc_id: r.shard for r in first.collect()}
+    earlier = sharding.slot_map(docs.select(sharding.slot_of(F.col("doc_id")).alias("virtual_slot"),
+                                            sharding.size_of(F.col("text")).alias("size")), 4)
+    after = sharding.place_in_shards(docs, 5, earlier).collect()
+    moved = [r for r in after if r.shard != before[r.doc_id]]
+    assert {r.map_version for r in after} == {2} and {r.shard for r in moved} == {4}
+    assert len(moved) < len(rows) / 4
+
+
 def test_rebalancing_moves_few_slots():
     sizes = {slot: 100 + slot % 7 for slot in range(sharding.SLOTS)}
     plan = sharding.assign_slots(sizes, 8)
@@ -169,7 +191,7 @@ def test_benchmark_copies(spark):
 
 
 def test_packing_gives_back_every_token(docs, texts):
-    encoding = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoding = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).words
     parts = defaultdict(dict)
     for row in packing.pack_documents(docs, row_tokens=256).collect():
         ids, places = np.frombuffer(row.ids, "<u2"), np.frombuffer(row.positions, "<u2")
@@ -195,3 +217,23 @@ def test_surrogates(spark):
     first, second = out[1].split()[2], out[1].split("Mr ")[1].split()[0]
     assert first == second and out[1].split()[1] in surrogates.GIVEN_NAMES["latin-f"]
     assert len({out[k] for k in range(10, 60)}) == 10
+
+
+def test_long_white_space_is_encoded_like_short(spark):
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    dice = random.Random(3)
+    for _ in range(300):
+        text = "".join(dice.choice(["a", "b1", ".", " ", "  ", "\n", "\t ", " \x1c", "\u3000", "'s"]) * dice.randint(1, 4) for _ in range(12))
+        assert encoder.encode(text, 3).tolist() == encoder.words.encode(text, disallowed_special=())
+    texts = ["a" + " " * 1_200_000 + "b", "\n" * 1_200_000]
+    assert [encoder.words.decode(encoder.encode(text)) for text in texts] == texts
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sum(r.n_tokens for r in packing.pack_documents(docs).collect()) == sum(len(encoder.encode(t)) + 1 for t in texts)
+
+
+def test_long_secrets_go_and_other_long_numbers_stay():
+    """The secret is made up for the test."""
+    dice = random.Random(4)
+    secret = "".join(dice.choice("aB3dE5gH7jK9") for _ in range(900))
+    text = f"At 1735689600123 the book 9781234567897123 had key {secret} and card no. 1234 5678 9012 3456."
+    assert [text[a:b] for a, b, *_ in surrogates.find_entities(text)] == [secret, "1234 5678 9012 3456"]
