@@ -16,15 +16,22 @@ from ledgerflow.llm.jaccard_join import similar_components
 from ledgerflow.llm.language_id import fit_dictionaries, language_of
 from ledgerflow.llm.mixture import mix_sources
 from ledgerflow.llm.scratch import Scratch
-from ledgerflow.llm.sharding import shard_by_bytes
+from ledgerflow.llm.sharding import place_in_shards
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; a missing ``lang`` is filled in."""
+    """Keep documents whose language can be told; a missing ``lang`` is filled in.
+
+    If no document names its language, none can be learned and all documents stay.
+    """
+    dictionaries = fit_dictionaries(docs)
+    if not dictionaries:
+        return docs
     bound_batches(spark)
-    found = docs.withColumn("found", language_of(F.col("text"), fit_dictionaries(docs)))
-    lang = F.coalesce("lang", "found.lang").alias("lang")
-    return found.where("not found.rejected").select(*[lang if name == "lang" else name for name in docs.columns])
+    found = docs.select(F.struct("*").alias("doc"), language_of(F.col("text"), dictionaries).alias("found"))
+    lang = F.coalesce("doc.lang", "found.lang").alias("lang")
+    return found.where("not found.rejected").select(
+        [lang if name == "lang" else F.col("doc").getField(name).alias(name) for name in docs.columns])
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -48,13 +55,13 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources does: never, once or twice."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, int(copies))")))
-    return taken.select(docs.columns)
+    taken = docs.select("doc_id", F.struct("*").alias("doc")).join(copies, "doc_id")
+    return taken.select("doc", F.explode(F.expr("sequence(1, int(copies))"))).select("doc.*")
 
 
 def balanced_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the mix in shards of nearly equal bytes."""
-    return shard_by_bytes(docs)
+    """Add to every document of the mix its shard; shards hold nearly equal bytes."""
+    return place_in_shards(docs)
 
 
 STAGES = [
