@@ -92,6 +92,8 @@ class Encoder:
 
     def encode(self, text: str, long_space: int = LONG_SPACE) -> np.ndarray:
         """The ids of a text. A long run of white space is one piece, but for a last character that leads a word."""
+        if len(text) < long_space:
+            return self.words.encode_to_numpy(text, disallowed_special=())
         found, at = [], 0
         for run in re.finditer(rf"[^\S\x1c-\x1f]{{{long_space},}}", text):
             end = run.end() - (run.end() < len(text))
