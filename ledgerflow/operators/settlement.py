@@ -13,13 +13,18 @@ running ``SUM`` cannot express it. The work is split by paying account:
   collected into one in-memory group);
 * effects that cross accounts -- credits received, a payee frozen by its own
   fraud decision, other payers' repayments of the same loan -- are taken from
-  the previous round's decisions as per-message columns computed by Spark.
+  the previous round's decisions as per-message columns computed by Spark;
+* payers that only make transfers and can pay all of them from their opening
+  funds need no fold: a plain expression decides their messages, so that a
+  payroll account with a large share of all messages is spread over all tasks.
 
 Rounds repeat until no decision changes (``serial``): a decision depends only
 on earlier ones, so each round fixes at least the earliest wrong decision and
-the fixpoint equals a single-threaded run. One round with no cross-account
-effects is ``ordered`` mode. Each round's decisions are checkpointed to cut
-lineage.
+the fixpoint equals a single-threaded run. A payment that bounces can make the
+payee's next one bounce, and so on, one account a round. After a few rounds,
+accounts that live on each other's money are therefore folded together, and
+such a chain settles at once. One round with no cross-account effects is
+``ordered`` mode. Each round's decisions are checkpointed to cut lineage.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from __future__ import annotations
 import logging
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +45,7 @@ from ledgerflow import config
 from ledgerflow.config import DEFAULT_FRAUD, MICROS_PER_DAY, FraudSettings
 from ledgerflow.functions import rules
 from ledgerflow.operators import fraud
+from ledgerflow.operators.account_groups import dependent_groups, payer_funds
 from ledgerflow.session import materialize, remove_scratch
 
 _log = logging.getLogger(__name__)
@@ -53,6 +60,7 @@ NO_TIME = np.iinfo(np.int64).max  # null order time sorts last
 ROW_MESSAGE, ROW_CREDIT = 0, 1
 
 FOLD_INPUT = T.StructType([
+    T.StructField("group", T.LongType()), T.StructField("payee_group", T.LongType()),
     T.StructField("kind", T.IntegerType()),
     T.StructField("msg_id", T.LongType()), T.StructField("flow", T.IntegerType()),
     T.StructField("order_key", T.LongType()), T.StructField("ts", T.LongType()),
@@ -93,7 +101,8 @@ class FoldOptions:
 
     run_velocity: bool = True      # earlier recorded card payments join the velocity history
     settings: FraudSettings = DEFAULT_FRAUD
-    incremental: bool = True       # after round 1, refold only payers whose incoming effects changed
+    lone_rounds: int = 6           # serial rounds that fold every payer alone, before dependent ones are grouped
+    group_messages: int = 200_000  # the most messages of a group of payers that one task folds together
 
 
 def _cents(c):
@@ -227,44 +236,50 @@ def money_context(transfers: DataFrame | None, card_payments: DataFrame | None,
 # The per-payer fold
 # ---------------------------------------------------------------------------------------------
 
+class _Run(NamedTuple):
+    """Payments in the order of event time: times, cents, and the sums of cents before each and after all."""
+
+    ts: list[int]
+    amt: list[int]
+    cum: list[int]
+
+
 class _CardHistory:
-    """Recorded run payments of one card: sorted event times with prefix sums of cents."""
+    """Recorded run payments of one card, for sums over ranges of event time.
 
-    __slots__ = ("ts", "amt", "cum", "dirty")
+    Payments that come in order extend the first run. A late one starts a run of its own, and runs are merged
+    when the last has grown as long as the one before it, so there are never more than a logarithmic number.
+    """
+
+    __slots__ = ("runs",)
 
     def __init__(self):
-        self.ts: list[int] = []
-        self.amt: list[int] = []
-        self.cum: list[int] = [0]
-        self.dirty = False
+        self.runs: list[_Run] = []
 
     def add(self, t: int, cents: int) -> None:
-        if not self.ts or t >= self.ts[-1]:
-            self.ts.append(t)
-            self.amt.append(cents)
-            if not self.dirty:
-                self.cum.append(self.cum[-1] + cents)
-        else:
-            i = bisect_right(self.ts, t)
-            self.ts.insert(i, t)
-            self.amt.insert(i, cents)
-            self.dirty = True
-
-    def _prefix(self) -> list[int]:
-        if self.dirty:
-            cum = [0]
-            for a in self.amt:
-                cum.append(cum[-1] + a)
-            self.cum = cum
-            self.dirty = False
-        return self.cum
+        runs = self.runs
+        if runs and t >= runs[0].ts[-1]:
+            first = runs[0]
+            first.ts.append(t)
+            first.amt.append(cents)
+            first.cum.append(first.cum[-1] + cents)
+            return
+        run = _Run([t], [cents], [0, cents])
+        while runs and len(runs[-1].ts) <= len(run.ts):
+            last = runs.pop()
+            ts, amt = zip(*sorted([*zip(last.ts, last.amt), *zip(run.ts, run.amt)]))
+            run = _Run(list(ts), list(amt), list(accumulate(amt, initial=0)))
+        runs.append(run)
 
     def range_sum(self, lo: int, hi: int, lo_open: bool) -> int:
         """Sum of amounts with ``lo < ts`` (or ``lo <= ts``) and ``ts <= hi``."""
-        cum = self._prefix()
-        i = bisect_right(self.ts, lo) if lo_open else bisect_left(self.ts, lo)
-        j = bisect_right(self.ts, hi)
-        return cum[j] - cum[i] if j > i else 0
+        total = 0
+        for run in self.runs:
+            i = bisect_right(run.ts, lo) if lo_open else bisect_left(run.ts, lo)
+            j = bisect_right(run.ts, hi)
+            if j > i:
+                total += run.cum[j] - run.cum[i]
+        return total
 
 
 def _velocity(recent_c: int, base_c: int, s: FraudSettings) -> float:
@@ -278,19 +293,21 @@ def _velocity(recent_c: int, base_c: int, s: FraudSettings) -> float:
 
 
 def make_fold(options: FoldOptions):
-    """The ``mapInPandas`` function deciding each payer's messages in order."""
+    """The ``mapInPandas`` function deciding the messages of each group of payers in order.
+
+    What it keeps of a group: changes of its accounts' balances and loans, its frozen accounts and card history.
+    """
     s = options.settings
     d3 = s.recent_days * MICROS_PER_DAY
     d33 = s.baseline_days * MICROS_PER_DAY
     run_velocity = options.run_velocity
 
     def fold(batches):
-        payer = None
-        own_delta = 0
-        frozen = False
+        group = None
+        delta: dict[int, int] = {}
+        frozen: set[int] = set()
         loan_delta: dict[int, int] = {}
         cards: dict[int, _CardHistory] = {}
-        ext_credit = 0
         for pdf in batches:
             n = len(pdf)
             cols = {c: pdf[c].to_numpy() for c in pdf.columns}
@@ -306,18 +323,17 @@ def make_fold(options: FoldOptions):
             out_rows = []
             for i in range(n):
                 p = int(cols["payer"][i])
-                if p != payer:
-                    payer, own_delta, frozen, loan_delta, cards = p, 0, False, {}, {}
-                    ext_credit = 0
+                if cols["group"][i] != group:
+                    group, delta, frozen, loan_delta, cards = cols["group"][i], {}, set(), {}, {}
                 kind = int(kinds[i])
                 amount = 0 if amount_null[i] else int(cols["amount_c"][i])
                 if kind == ROW_CREDIT:
-                    ext_credit += amount
+                    delta[p] = delta.get(p, 0) + amount
                     continue
                 flow = int(cols["flow"][i])
-                bal = None if bal_null[i] else int(cols["bal_c"][i]) + own_delta + ext_credit
+                bal = None if bal_null[i] else int(cols["bal_c"][i]) + delta.get(p, 0)
                 payee = int(cols["payee"][i])
-                active_p = bool(cols["payer_active"][i]) and not frozen
+                active_p = bool(cols["payer_active"][i]) and p not in frozen
                 status = None
                 reason = None
                 score = None
@@ -343,13 +359,11 @@ def make_fold(options: FoldOptions):
                             status = config.PAYMENT_TOO_LARGE
                         else:
                             status = config.ACCEPTED
-                            own_delta -= amount
+                            delta[p] = delta.get(p, 0) - amount
                             loan_delta[lid] = loan_delta.get(lid, 0) + amount
                 else:
-                    if payee == p:
-                        active_b = active_p
-                    else:
-                        active_b = bool(cols["payee_active"][i]) and not bool(cols["payee_frozen"][i])
+                    active_b = (bool(cols["payee_active"][i]) and not bool(cols["payee_frozen"][i])
+                                and payee not in frozen)
                     avail = None if bal is None else bal - int(cols["limit_c"][i])
                     if not (active_p and active_b):
                         status = config.INACTIVE
@@ -380,13 +394,13 @@ def make_fold(options: FoldOptions):
                             score = base + _velocity(recent_c, base_c, s)
                         if score > s.threshold_fraud:
                             status = config.POTENTIAL_FRAUD
-                            frozen = True
+                            frozen.add(p)
                         else:
                             status = config.ACCEPTED
                     if status == config.ACCEPTED:
-                        own_delta -= amount
-                        if payee == p:
-                            own_delta += amount
+                        delta[p] = delta.get(p, 0) - amount
+                        if cols["payee_group"][i] == group:
+                            delta[payee] = delta.get(payee, 0) + amount
                     if flow == FLOW_CARD and run_velocity and status is not None and not ts_null[i] \
                             and not amount_null[i]:
                         cn = int(cols["card_num"][i])
@@ -419,51 +433,83 @@ def make_fold(options: FoldOptions):
 # Cross-account effects of a round's decisions
 # ---------------------------------------------------------------------------------------------
 
-def _fold_rows(ctx: DataFrame, decided: DataFrame | None) -> DataFrame:
-    """Messages plus the previous round's cross-account effects as event rows.
+def _in_group(df: DataFrame, account: str, groups: DataFrame | None, name: str) -> DataFrame:
+    """Adds the group that an account is folded in; an account without one is a group of its own."""
+    if groups is None:
+        return df.withColumn(name, F.col(account))
+    found = groups.select(F.col("account").alias(account), F.col("group").alias("__group"))
+    return df.join(found, account, "left").withColumn(name, F.coalesce("__group", account)).drop("__group")
+
+
+def _grouped(df: DataFrame, groups: DataFrame | None) -> DataFrame:
+    return _in_group(_in_group(df, "payer", groups, "group"), "payee", groups, "payee_group")
+
 
-    Credit events (kind 1) go to the receiving account's fold. Repayments of
-    the same loan by other payers and a payee frozen by an earlier fraud
+def _fold_rows(live: DataFrame, decided: DataFrame | None, payers: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Messages plus the previous round's effects between groups as event rows.
+
+    Credit events (kind 1) go to the receiving account's fold, if it has one. Repayments of
+    the same loan by other groups and a payee frozen by an earlier fraud
     decision are per-message columns.
     """
-    msgs = ctx.withColumn("kind", F.lit(ROW_MESSAGE))
+    msgs = _grouped(live.withColumn("kind", F.lit(ROW_MESSAGE)), groups)
     if decided is None:
         return msgs.withColumn("payee_frozen", F.lit(False)).withColumn("loan_ext_c", F.lit(0).cast("long"))
-    d = decided.where(F.col("status").isin(config.ACCEPTED, config.POTENTIAL_FRAUD))
-    accepted = d.where(F.col("status") == config.ACCEPTED)
-    credits = (accepted.where((F.col("flow") != FLOW_LOAN) & (F.col("payee") != F.col("payer")))
-               .select(F.lit(ROW_CREDIT).alias("kind"), "msg_id", "order_key",
-                       F.col("payee").alias("payer"), "amount_c"))
-    # Repayments of the same loan by other payers before each loan message.
-    loans = (decided.where(F.col("flow") == FLOW_LOAN)
-             .select("msg_id", "loan_id", "payer", "order_key",
-                     F.when(F.col("status") == config.ACCEPTED, F.col("amount_c")).otherwise(F.lit(0)).alias("v")))
+    accepted = decided.where((F.col("status") == config.ACCEPTED) & (F.col("flow") != FLOW_LOAN))
+    credits = (_grouped(accepted.join(_folded(payers, "payee"), "payee", "left_semi"), groups)
+               .where(F.col("payee_group") != F.col("group"))
+               .select(F.lit(ROW_CREDIT).alias("kind"), "msg_id", "order_key", F.col("payee").alias("payer"),
+                       F.col("payee_group").alias("group"), "amount_c"))
+    # Repayments of the same loan by other groups before each loan message.
+    loans = _in_group(decided.where(F.col("flow") == FLOW_LOAN), "payer", groups, "group").select(
+        "msg_id", "loan_id", "group", "order_key",
+        F.when(F.col("status") == config.ACCEPTED, F.col("amount_c")).otherwise(F.lit(0)).alias("v"))
     w_all = Window.partitionBy("loan_id").orderBy("order_key", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
-    w_own = Window.partitionBy("loan_id", "payer").orderBy("order_key", "msg_id").rowsBetween(
+    w_own = Window.partitionBy("loan_id", "group").orderBy("order_key", "msg_id").rowsBetween(
         Window.unboundedPreceding, -1)
     loan_ext = loans.select("msg_id", (F.coalesce(F.sum("v").over(w_all), F.lit(0))
                                       - F.coalesce(F.sum("v").over(w_own), F.lit(0))).alias("loan_ext_c"))
-    first_freeze = (d.where((F.col("flow") == FLOW_CARD) & (F.col("status") == config.POTENTIAL_FRAUD))
+    first_freeze = (decided.where((F.col("flow") == FLOW_CARD) & (F.col("status") == config.POTENTIAL_FRAUD))
                     .groupBy("payer").agg(F.min(F.struct("order_key", "msg_id")).alias("fz"))
                     .select(F.col("payer").alias("payee"), "fz"))
     here = F.struct(F.col("order_key"), F.col("msg_id"))
     msgs = (msgs.join(first_freeze, "payee", "left").join(loan_ext, "msg_id", "left")
                 .withColumn("payee_frozen", F.coalesce(F.col("fz") < here, F.lit(False))
-                            & (F.col("payee") != F.col("payer")))
+                            & (F.col("payee_group") != F.col("group")))
                 .drop("fz"))
     return msgs.unionByName(credits, allowMissingColumns=True)
 
 
+def _folded(payers: DataFrame, name: str) -> DataFrame:
+    """Payers whose decisions depend on the money that they receive."""
+    return payers.where("not sure").select(F.col("payer").alias(name))
+
+
 # ---------------------------------------------------------------------------------------------
 # Rounds
 # ---------------------------------------------------------------------------------------------
 
-def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions,
-                payers: DataFrame | None = None) -> DataFrame:
-    """One fold over the messages of ``payers`` (all payers when None)."""
-    ext = _fold_rows(ctx, decided)
-    if payers is not None:
-        ext = ext.join(payers, "payer", "left_semi")
+def _fold_round(live: DataFrame, decided: DataFrame | None, options: FoldOptions, payers: DataFrame,
+                groups: DataFrame | None = None, due: DataFrame | None = None) -> DataFrame:
+    """Decide the messages of the groups in ``due`` (all when None), given the other groups' last decisions."""
+    ext = _fold_rows(live, decided, payers, groups)
+    if due is not None:
+        ext = ext.join(due, "group", "left_semi")
+    sure = F.coalesce("sure", F.lit(False))
+    return _fold(ext.where(~sure), options).unionByName(_decide_sure(ext.where(sure)))
+
+
+def _decide_sure(rows: DataFrame) -> DataFrame:
+    """Transfers of payers that never lack funds and are never frozen."""
+    active = F.col("payer_active") & F.col("payee_active") & ~F.col("payee_frozen")
+    known = F.col("amount_c").isNotNull()
+    status = F.when(~active, F.lit(config.INACTIVE)).when(known, F.lit(config.ACCEPTED))
+    return rows.select("msg_id", status.alias("status"),
+                       F.when(active & ~known, F.lit(config.REASON_MISSING_VALUE)).alias("reason"),
+                       F.lit(None).cast("double").alias("fraud_score"), *PASS_THROUGH)
+
+
+def _fold(ext: DataFrame, options: FoldOptions) -> DataFrame:
     cols = []
     for f in FOLD_INPUT.fields:
         if f.name in _NULLABLE:
@@ -479,49 +525,42 @@ def _fold_round(ctx: DataFrame, decided: DataFrame | None, options: FoldOptions,
             cols.append(F.coalesce(F.col(f.name), F.lit(-1 if f.name in ("payee", "loan_id", "card_num") else 0))
                         .cast(f.dataType).alias(f.name))
     rows = ext.select(*cols)
-    return (rows.repartition("payer")
-                .sortWithinPartitions("payer", "order_key", "msg_id", "kind")
+    return (rows.repartition("group")
+                .sortWithinPartitions("group", "order_key", "msg_id", "kind")
                 .mapInPandas(make_fold(options), FOLD_OUTPUT))
 
 
-def _affected_payers(ctx: DataFrame, before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """Payers whose fold inputs differ when cross-account effects come from ``after`` instead of ``before``.
+def _affected_payers(live: DataFrame, before: DataFrame, after: DataFrame, payers: DataFrame,
+                     groups: DataFrame | None) -> DataFrame:
+    """Payers whose fold inputs differ when other groups' effects come from ``after`` instead of ``before``.
 
     A flipped acceptance of a transfer or card payment changes the payee's credits; a flipped
     fraud decision can move the payer's freeze, which payers paying that account see; a flipped
-    loan repayment changes what other payers of the loan see.
+    loan repayment changes what other payers of the loan see. ``groups`` are those that ``after`` was
+    folded in: within a group, the fold has seen these effects already.
     """
-    flags = after.select("msg_id", "flow", "payer", "payee", "loan_id",
-                         F.coalesce(F.col("status") == config.ACCEPTED, F.lit(False)).alias("acc"),
-                         F.coalesce(F.col("status") == config.POTENTIAL_FRAUD, F.lit(False)).alias("frd"))
-    if before is None:
-        diff = flags.where(F.col("acc") | F.col("frd")).select(
-            "flow", "payer", "payee", "loan_id", F.col("acc").alias("acc_flip"), F.col("frd").alias("frd_flip"))
-    else:
-        old = before.select("msg_id", F.coalesce(F.col("status") == config.ACCEPTED, F.lit(False)).alias("acc0"),
-                            F.coalesce(F.col("status") == config.POTENTIAL_FRAUD, F.lit(False)).alias("frd0"))
-        diff = (flags.join(old, "msg_id")
-                .select("flow", "payer", "payee", "loan_id", (F.col("acc") != F.col("acc0")).alias("acc_flip"),
-                        (F.col("frd") != F.col("frd0")).alias("frd_flip"))
-                .where(F.col("acc_flip") | F.col("frd_flip")))
-    d = diff
-    credited = d.where(F.col("acc_flip") & (F.col("flow") != FLOW_LOAN) & (F.col("payee") != F.col("payer"))) \
-        .select(F.col("payee").alias("payer"))
-    frozen = d.where(F.col("frd_flip")).select(F.col("payer").alias("payee")).distinct()
-    paying_frozen = (ctx.where(F.col("payee") != F.col("payer")).select("payer", "payee")
-                     .join(frozen, "payee", "left_semi").select("payer"))
-    loans = d.where(F.col("acc_flip") & (F.col("flow") == FLOW_LOAN)).select("loan_id").distinct()
-    loan_payers = (ctx.where(F.col("flow") == FLOW_LOAN).select("payer", "loan_id")
-                   .join(loans, "loan_id", "left_semi").select("payer"))
+    def outcomes(decided: DataFrame, suffix: str) -> list:
+        return [F.coalesce(decided["status"] == status, F.lit(False)).alias(name + suffix)
+                for name, status in (("accepted", config.ACCEPTED), ("fraud", config.POTENTIAL_FRAUD))]
+
+    flips = after.select("msg_id", "flow", "payer", "payee", "loan_id", *outcomes(after, "")).join(
+        before.select("msg_id", *outcomes(before, "_before")), "msg_id")
+    flips = _grouped(flips.where("accepted <> accepted_before or fraud <> fraud_before"), groups)
+    accepted = flips.where("accepted <> accepted_before")
+    credited = (accepted.where((F.col("flow") != FLOW_LOAN) & (F.col("payee_group") != F.col("group")))
+                .select(F.col("payee").alias("payer")).join(_folded(payers, "payer"), "payer", "left_semi"))
+    frozen = flips.where("fraud <> fraud_before").select(
+        F.col("payer").alias("payee"), F.col("group").alias("frozen_in")).distinct()
+    paying_frozen = (_in_group(live.select("payer", "payee").join(frozen, "payee"), "payer", groups, "group")
+                     .where("group <> frozen_in").select("payer"))
+    loans = accepted.where(F.col("flow") == FLOW_LOAN).groupBy("loan_id").agg(
+        F.min("group").alias("least"), F.max("group").alias("most"))
+    loan_payers = (_in_group(live.where(F.col("flow") == FLOW_LOAN).select("payer", "loan_id").join(loans, "loan_id"),
+                             "payer", groups, "group")
+                   .where("group <> least or group <> most").select("payer"))
     return credited.unionByName(paying_frozen).unionByName(loan_payers).distinct()
 
 
-def settle(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None,
-           ctx_is_materialized: bool = False) -> DataFrame:
-    """The decisions of ``settle_in_rounds``."""
-    return settle_in_rounds(ctx, mode, options, ctx_is_materialized).decisions
-
-
 class Settled(NamedTuple):
     """Decisions, the number of rounds that they took, and the scratch table that holds them."""
 
@@ -530,19 +569,19 @@ class Settled(NamedTuple):
     path: str
 
 
-def settle_in_rounds(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None,
-                     ctx_is_materialized: bool = False) -> Settled:
+def settle_in_rounds(ctx: DataFrame, mode: str = "serial", options: FoldOptions | None = None) -> Settled:
     """Decide money messages in order.
 
-    ``ctx`` comes from ``money_context``. Returns ``msg_id, flow, status, reason, fraud_score``
-    for every message of ``ctx``: recorded ones have a status, dead letters a reason.
+    ``ctx`` comes from ``money_context`` and has been written, as it is read several times. Returns
+    ``msg_id, flow, status, reason, fraud_score`` for every message of ``ctx``: recorded ones have a
+    status, dead letters a reason.
     ``mode``: ``serial`` (every earlier decision of any account) or ``ordered`` (only the
     payer's own earlier decisions; incoming effects stay at opening state).
-    ``ctx_is_materialized`` says ``ctx`` is already a written table, so it is not written again.
 
     The first serial round assumes that every message is accepted, so chains of accepted payments
     settle at once however long they are. Later rounds fold only payers whose incoming effects
-    changed. Each round settles at least the earliest decision that was still wrong, so the run ends
+    changed, and from ``options.lone_rounds`` on they fold payers that depend on each other together.
+    Each round settles at least the earliest decision that was still wrong, so the run ends
     by itself, when no payer is affected: the fixpoint of a single-threaded run.
     """
     spark = ctx.sparkSession
@@ -552,38 +591,32 @@ def settle_in_rounds(ctx: DataFrame, mode: str = "serial", options: FoldOptions
         "msg_id", "flow", F.col("pre_status").alias("status"), F.col("pre_reason").alias("reason"),
         F.lit(None).cast("double").alias("fraud_score"))
     live = ctx.where(F.col("pre_status").isNull() & F.col("pre_reason").isNull()).drop("pre_status", "pre_reason")
-    live_path = previous_path = None
-    if not ctx_is_materialized:
-        live, live_path = materialize(live, "settle-input")
+    payers, payers_path = materialize(payer_funds(live), "settle-payers")
+    live, live_path = materialize(live.join(payers.select("payer", "sure"), "payer", "left"), "settle-input")
+    scratch = [payers_path, live_path]
     previous = live.withColumns({"status": F.lit(config.ACCEPTED), "reason": F.lit(None).cast("string")}) if serial else None
-    decided, path = materialize(_fold_round(live, previous, options), "settle-round1")
+    decided, path = materialize(_fold_round(live, previous, options, payers), "settle-round1")
     rounds = 1
+    groups = previous_path = None
     while serial:
+        affected, affected_path = materialize(_affected_payers(live, previous, decided, payers, groups), "settle-affected")
+        scratch.append(affected_path)
+        if affected.isEmpty():
+            break
+        if groups is None and rounds >= options.lone_rounds:
+            groups, groups_path = dependent_groups(live, payers, options.group_messages)
+            scratch.append(groups_path)
         rounds += 1
-        if options.incremental:
-            payers = _affected_payers(live, previous, decided).persist()
-            if payers.isEmpty():
-                payers.unpersist()
-                break
-            redone = _fold_round(live, decided, options, payers)
-            kept = decided.join(live.join(payers, "payer", "left_semi").select("msg_id"), "msg_id", "left_anti")
-            following, following_path = materialize(kept.unionByName(redone), f"settle-round{rounds}")
-            payers.unpersist()
-            same = False
-        else:
-            following, following_path = materialize(_fold_round(live, decided, options), f"settle-round{rounds}")
-            same = (following.alias("n").join(decided.alias("o"), "msg_id")
-                    .where(~F.col("n.status").eqNullSafe(F.col("o.status"))
-                           | ~F.col("n.reason").eqNullSafe(F.col("o.reason"))).isEmpty())
+        due = _in_group(affected, "payer", groups, "group").select("group").distinct()
+        redone = _fold_round(live, decided, options, payers, groups, due)
+        kept = _in_group(decided, "payer", groups, "group").join(due, "group", "left_anti").select(decided.columns)
+        following, following_path = materialize(kept.unionByName(redone), f"settle-round{rounds}")
         if previous_path:
             remove_scratch(spark, previous_path)
         previous, previous_path = decided, path
         decided, path = following, following_path
-        if same:
-            break
-        _log.info("settlement round %d changed decisions", rounds)
-    for done in (previous_path, live_path):
-        if done:
-            remove_scratch(spark, done)
+        _log.info("settlement round %d done", rounds)
+    for done in scratch + ([previous_path] if previous_path else []):
+        remove_scratch(spark, done)
     result = decided.select("msg_id", "flow", "status", "reason", "fraud_score")
     return Settled(result.unionByName(static), rounds, path)

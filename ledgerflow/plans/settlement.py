@@ -78,7 +78,7 @@ class Settlement:
 
     @cached_property
     def _decided(self) -> tuple[DataFrame, int]:
-        run = settlement.settle_in_rounds(self.context, self.mode, ctx_is_materialized=True)
+        run = settlement.settle_in_rounds(self.context, self.mode)
         decisions = self._written(run.decisions, "settled")
         remove_scratch(self.b.spark, run.path)
         return decisions, run.rounds
