@@ -8,6 +8,8 @@ one chosen threshold reach the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from ledgerflow.config import DEFAULT_FRAUD, FraudSettings
 from ledgerflow.functions import rules
 from ledgerflow.operators import fraud
 
+_log = logging.getLogger(__name__)
+
 
 def labelled_payments(ledger: DataFrame, disputes: DataFrame) -> DataFrame:
     """Ledger ids with at least one decided dispute; label true when any dispute confirmed fraud."""
@@ -126,8 +130,12 @@ def roc_auc(df: DataFrame, score_col: str) -> float:
 
 
 def fit_weights(signals: DataFrame, s: FraudSettings = DEFAULT_FRAUD) -> DataFrame:
-    """Logistic-regression weights for the four ungated signals, kept only if they rank at least as
-    well (ROC AUC) as the deployed gated score on the same rows; otherwise the deployed weights."""
+    """Linear weights for the four ungated signals that rank at least as well (ROC AUC) as the deployed gated score.
+
+    Logistic regression proposes weights. If none of them reaches the deployed score on the same rows, single
+    weights of the plain sum of signals are changed as long as that improves the ranking. Should even the best
+    weights stay behind, as gating is not linear, a warning says so.
+    """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
@@ -135,20 +143,37 @@ def fit_weights(signals: DataFrame, s: FraudSettings = DEFAULT_FRAUD) -> DataFra
         *FEATURES, "score", "label").cache()
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         rows.withColumn("y", F.col("label").cast("double")))
-    candidates = [("deployed", [s.w_cvc, s.w_amount, s.w_location, s.w_velocity], 0.0)]
-    labels = {r["y"] for r in data.select("y").distinct().collect()}
-    if len(labels) == 2:
+
+    def ranked(weights, intercept=0.0):
+        fit = sum(F.lit(float(w)) * F.col(f) for w, f in zip(weights, FEATURES)) + F.lit(float(intercept))
+        return roc_auc(rows.withColumn("fit", fit), "fit"), list(weights), intercept
+
+    deployed = roc_auc(rows, "score")
+    best = ranked([s.w_cvc, s.w_amount, s.w_location, s.w_velocity])
+    if rows.select("label").distinct().count() == 2:
         for reg in (0.0, 0.01, 0.1):
             model = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg, maxIter=200).fit(data)
-            candidates.append((f"logistic_{reg}", list(model.coefficients.toArray()), float(model.intercept)))
-    best = None
-    for name, w, b in candidates:
-        lin = sum(F.lit(float(wi)) * F.col(f) for wi, f in zip(w, FEATURES)) + F.lit(b)
-        auc = roc_auc(rows.withColumn("fit", lin), "fit")
-        if best is None or auc > best[0] + 1e-12:
-            best = (auc, w, b)
+            best = max(best, ranked(model.coefficients.toArray(), float(model.intercept)), key=lambda c: c[0])
+    if best[0] < deployed:
+        best = max(best, _climb(ranked, deployed), key=lambda c: c[0])
+    if best[0] < deployed:
+        _log.warning("fitted weights rank worse (AUC %.4f) than the deployed score (%.4f)", best[0], deployed)
     rows.unpersist()
     _, w, b = best
-    spark = signals.sparkSession
     names = ["w_cvc", "w_amount", "w_location", "w_velocity", "intercept"]
-    return spark.createDataFrame(list(zip(names, [float(x) for x in w] + [float(b)])), "name string, weight double")
+    return signals.sparkSession.createDataFrame(
+        list(zip(names, [float(x) for x in [*w, b]])), "name string, weight double")
+
+
+def _climb(ranked, target: float):
+    """Change one weight at a time, from all ones, until the ranking reaches ``target`` or no change improves it."""
+    best = ranked([1.0] * len(FEATURES))
+    while best[0] < target:
+        weights = best[1]
+        tries = [ranked([w * factor if i == j else w for j, w in enumerate(weights)])
+                 for i in reversed(range(len(weights))) if weights[i] for factor in (0.0, 0.1, 10.0)]
+        top = max(tries, key=lambda c: c[0], default=best)
+        if top[0] <= best[0]:
+            break
+        best = top
+    return best
