@@ -35,6 +35,7 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
     b = Batch(spark, None, settings, tables={"messages": messages, "accounts": accounts, "loans": loans,
                                              "cards": cards, "users": users, "card_transactions": history})
     routed = b.routed.persist()
+    envelopes = ingest.alongside(routed.select("msg_id", "arrived_at", "raw"))
     money = tuple(f for f in flows if f in MONEY_FLOWS)
     wanted_types = [MONEY_FLOWS.get(f, f) for f in flows]
     status = J.as_status(F.col("m")["status"])
@@ -67,7 +68,7 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
             out["alerts"] = alerts.where(F.col("notifiable")).drop("notifiable")
             no_recipient = alerts.where(~F.col("notifiable")).select(
                 "msg_id", F.lit("card_transaction").alias("flow"), F.lit(config.REASON_NO_RECIPIENT).alias("reason"))
-            dead = dead.unionByName(no_recipient.join(routed.select("msg_id", "arrived_at", "raw"), "msg_id"))
+            dead = dead.unionByName(no_recipient.join(envelopes, "msg_id"))
             out["card_history"] = ledger.select(
                 F.col("msg_id").alias("id"), "card_num", "merchant_account_id", "memo", "transfer_value",
                 F.lit(None).cast("string").alias("pin"), F.lit(None).cast("int").alias("cvc1"),
@@ -86,7 +87,7 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
             F.col("status_new").alias("status")))
         dead = dead.unionByName(stock_unprocessed.where(F.col("status_new").isNull()).select(
             "msg_id", F.lit("stock").alias("flow"), F.lit(config.REASON_BAD_TICK).alias("reason")).join(
-            routed.select("msg_id", "arrived_at", "raw"), "msg_id"))
+            envelopes, "msg_id"))
         out["stock_archive"] = ingest.stock_archive(routed)
     out["outcomes"] = outcomes
     out["dead_letters"] = dead.withColumn(

@@ -2,11 +2,15 @@
 filters and projections pushed into the Parquet scans."""
 
 import os
+import re
 
+import builders as b
 import pytest
 
+from ledgerflow.plans import pipeline
 from ledgerflow.plans import queries as q
 from ledgerflow.plans import settlement as st
+from ledgerflow.sources.tables import Tables
 
 BATCH_QUERIES = [name for name in dir(q) if not name.startswith("_") and callable(getattr(q, name))
                  and getattr(getattr(q, name), "__module__", "") == q.__name__]
@@ -42,3 +46,18 @@ def test_scan_pruning(spark, folder):
 def test_filters_reach_the_scan(spark, folder):
     plan = _plan(q.top_merchants(spark, folder))
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,1)" in plan
+
+
+def test_messages_are_not_gathered_to_find_dead_letters(spark, tmp_path):
+    rows = [b.transfer(i, 1, 2, 5) for i in range(50)] + [b.message(99, None, raw="no JSON")]
+    for name, table in b.tables(spark, rows, accounts=[b.account(1, 100), b.account(2, 0)]).items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    t = Tables(spark, str(tmp_path))
+    out = pipeline.process_batch(spark, t.messages, t.accounts, t.loans, t.cards, t.users, t.card_transactions,
+                                 flows=("stock",))
+    try:
+        for dead in (q.dead_letters(spark, str(tmp_path)), out["dead_letters"]):
+            assert not re.search(r"BroadcastHashJoin \[msg_id#\d+L?\], \[msg_id#\d+L?\], Inner", _plan(dead))
+            assert [r.msg_id for r in dead.collect()] == [99]
+    finally:
+        pipeline.release(out)
