@@ -62,7 +62,7 @@ class Settlement:
             cp = cp.join(b.decided_cards.select("msg_id"), "msg_id", "left_semi") if cp is not None else None
             lp = lp.join(b.decided_loans.select("msg_id"), "msg_id", "left_semi") if lp is not None else None
         if self.order_time != "time_stamp":
-            arrivals = b.routed.select("msg_id", self.order_time)
+            arrivals = ingest.alongside(b.routed.select("msg_id", self.order_time))
             tr, cp, lp = [x.join(arrivals, "msg_id") if x is not None else None for x in (tr, cp, lp)]
         return tr, cp, lp
 
@@ -151,7 +151,7 @@ class Settlement:
 
     def transfer_ledger(self) -> DataFrame:
         d = self.decisions.where(F.col("status").isNotNull() & (F.col("flow") == settlement.FLOW_TRANSFER))
-        return d.select("msg_id", "status").join(ingest.unprocessed(self.b.transfers).drop("status"),
+        return d.select("msg_id", "status").join(ingest.alongside(ingest.unprocessed(self.b.transfers).drop("status")),
                                                  "msg_id").select(
             "msg_id", F.col("origin_accounts_id").alias("origin_account"),
             F.col("destination_accounts_id").alias("destination_account"), "memo", "transfer_value", "time_stamp",
@@ -160,13 +160,13 @@ class Settlement:
     def card_ledger(self) -> DataFrame:
         d = self.decisions.where(F.col("status").isNotNull() & (F.col("flow") == settlement.FLOW_CARD))
         return d.select("msg_id", "status", "fraud_score").join(
-            ingest.unprocessed(self.b.card_payments).drop("status"), "msg_id").select(
+            ingest.alongside(ingest.unprocessed(self.b.card_payments).drop("status")), "msg_id").select(
             "msg_id", "card_num", "merchant_account_id", "memo", "transfer_value", "location", "time_stamp",
             F.col("status").cast("int").alias("status"), "fraud_score")
 
     def loan_ledger(self) -> DataFrame:
         d = self.decisions.where(F.col("status").isNotNull() & (F.col("flow") == settlement.FLOW_LOAN))
-        return d.select("msg_id", "status").join(ingest.unprocessed(self.b.loan_payments).drop("status"),
+        return d.select("msg_id", "status").join(ingest.alongside(ingest.unprocessed(self.b.loan_payments).drop("status")),
                                                  "msg_id").select(
             "msg_id", "loan_id", "account_id", "amount", F.col("time_stamp").alias("date_time"),
             F.col("status").cast("int").alias("status"))
@@ -175,12 +175,12 @@ class Settlement:
         """Dead-lettered money messages with their routed type as ``flow``."""
         d = self.decisions.where(F.col("status").isNull())
         return d.select("msg_id", _type_name().alias("flow"), "reason").join(
-            self.b.routed.select("msg_id", "arrived_at", "raw"), "msg_id")
+            ingest.alongside(self.b.routed.select("msg_id", "arrived_at", "raw")), "msg_id")
 
     def double_charges(self) -> DataFrame:
         """Accepted payments whose message text equals that of an accepted one with a smaller ``msg_id``."""
         accepted = self.decisions.where(F.col("status") == 1).select("msg_id").join(
-            self.b.routed.select("msg_id", F.sha2("raw", 256).alias("digest")), "msg_id")
+            ingest.alongside(self.b.routed.select("msg_id", F.sha2("raw", 256).alias("digest"))), "msg_id")
         first = accepted.groupBy("digest").agg(F.min("msg_id").alias("original_msg_id"), F.count("*").alias("n"))
         repeats = accepted.join(first.where("n > 1"), "digest").where("msg_id <> original_msg_id")
         payee = F.when(F.col("flow") == settlement.FLOW_LOAN, F.col("loan_id")).otherwise(F.col("payee"))
