@@ -27,14 +27,19 @@ OUTPUTS = ["outcomes", "ledger_transfers", "ledger_cards", "ledger_loans", "ledg
 
 def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame, loans: DataFrame,
                   cards: DataFrame, users: DataFrame, history: DataFrame, flows=ALL_FLOWS,
-                  order_time: str = "time_stamp", settings: FraudSettings = DEFAULT_FRAUD) -> dict[str, DataFrame]:
+                  order_time: str = "time_stamp", settings: FraudSettings = DEFAULT_FRAUD,
+                  recent_history: bool = False) -> dict[str, DataFrame]:
     """All outputs of one batch. ``messages`` is the envelope (already free of earlier batches' ids).
 
     New state comes only from flows that change it: accounts from the money flows, loans from loan payments.
+    ``recent_history`` reads only the card history that can fall in a look-back of this batch.
     """
+    routed = ingest.ingest(messages).persist()
+    if recent_history:
+        history = _relevant_history(history, routed, settings)
     b = Batch(spark, None, settings, tables={"messages": messages, "accounts": accounts, "loans": loans,
                                              "cards": cards, "users": users, "card_transactions": history})
-    routed = b.routed.persist()
+    b.routed = routed
     envelopes = ingest.alongside(routed.select("msg_id", "arrived_at", "raw"))
     money = tuple(f for f in flows if f in MONEY_FLOWS)
     wanted_types = [MONEY_FLOWS.get(f, f) for f in flows]
@@ -97,6 +102,19 @@ def process_batch(spark: SparkSession, messages: DataFrame, accounts: DataFrame,
     return out
 
 
+def _relevant_history(history: DataFrame, routed: DataFrame, settings: FraudSettings) -> DataFrame:
+    """Card history no older than the look-back before the batch's earliest event time.
+
+    The bound is a pushed-down filter on the ledger scans.
+    """
+    event_time = J.as_event_time(F.element_at(F.col("m"), F.lit("time_stamp")))
+    earliest = routed.agg(F.min(event_time)).first()[0]
+    if earliest is None:
+        return history
+    cut = F.lit(earliest) - F.make_dt_interval(F.lit(settings.baseline_days))
+    return history.where(F.col("time_stamp") >= cut)
+
+
 CACHED, SETTLEMENT = "_cached", "_settlement"
 
 

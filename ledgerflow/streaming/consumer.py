@@ -59,27 +59,13 @@ class StreamConsumer:
         seen = store.read("seen", upto=batch_id - 1)
         if seen is not None:
             messages = messages.join(seen, "msg_id", "left_anti")
-        messages = messages.persist()
-        history = self._relevant_history(history, messages)
         out = pipeline.process_batch(spark, messages, accounts, loans, self._initial("cards"), self._initial("users"),
-                                     history, flows=self.flows, order_time="arrived_at", settings=self.settings)
+                                     history, flows=self.flows, order_time="arrived_at", settings=self.settings,
+                                     recent_history=True)
         try:
             self._publish(out, batch_id)
         finally:
             pipeline.release(out)
-            messages.unpersist()
-
-    def _relevant_history(self, history: DataFrame, messages: DataFrame) -> DataFrame:
-        """Card history that can fall in a look-back of this batch: no older than the look-back
-        before the batch's earliest event time (a pushed-down filter on the ledger scans)."""
-        from ledgerflow.functions import json_values as J
-        earliest = (messages.select(J.as_event_time(F.element_at(J.decode(F.col("raw")), F.lit("time_stamp")))
-                                    .alias("t"))
-                    .agg(F.min("t")).first()[0])
-        if earliest is None:
-            return history
-        cut = F.lit(earliest) - F.make_dt_interval(F.lit(self.settings.baseline_days))
-        return history.where(F.col("time_stamp") >= cut)
 
     def _publish(self, out: dict[str, DataFrame], batch_id: int) -> None:
         store = self.store
