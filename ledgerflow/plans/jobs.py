@@ -7,7 +7,7 @@ commits it last, so a rerun of the same batch replaces its files.
 from __future__ import annotations
 
 import uuid
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from ledgerflow.operators import ingest, reports, state
 from ledgerflow.plans import pipeline, queries
 from ledgerflow.plans.context import Batch
 from ledgerflow.plans.settlement import Settlement
-from ledgerflow.session import materialize, scratch_path
+from ledgerflow.session import materialize, remove_scratch, scratch_path
 from ledgerflow.sources.store import BatchStore
 from ledgerflow.sources.tables import CARD_LEDGER, TABLE_KEYS, Tables
 
@@ -131,10 +131,15 @@ def settle_days(spark: SparkSession, folder: str, out_root: str, days: list[date
     day = F.to_date("arrived_at")
     if days is None:
         days = [r.day for r in t.messages.select(day.alias("day")).distinct().where("day is not null").collect()]
-    for each in sorted(days):
-        arrived = t.messages.where((F.col("arrived_at") >= F.lit(each).cast("timestamp"))
-                                   & (F.col("arrived_at") < F.lit(each + timedelta(1)).cast("timestamp")))
-        settle_batch(store, t, arrived, day_batch(each), tuple(pipeline.MONEY_FLOWS))
+    # Decoded once for all days; sorted, so that a day's rows are found without reading the others.
+    decoded = ingest.with_values(ingest.ingest(t.messages.where(day.isin(list(days)))))
+    decoded, path = materialize(decoded.withColumn("day", day).sortWithinPartitions("day"), "days")
+    try:
+        for each in sorted(days):
+            arrived = decoded.where(F.col("day") == F.lit(each)).drop("day")
+            settle_batch(store, t, arrived, day_batch(each), tuple(pipeline.MONEY_FLOWS))
+    finally:
+        remove_scratch(spark, path)
     return store
 
 

@@ -104,19 +104,19 @@ def available_funds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.status_labels(Batch(spark, folder).decision_rows)
+    return reports.status_labels(Batch(spark, folder).decode_once().decision_rows)
 
 
 def decision_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.decision_summary(Batch(spark, folder).decision_rows)
+    return reports.decision_summary(Batch(spark, folder).decode_once().decision_rows)
 
 
 def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    return Batch(spark, folder).dead_letters.select("msg_id", "flow", "reason", "raw")
+    return Batch(spark, folder).decode_once().dead_letters.select("msg_id", "flow", "reason", "raw")
 
 
 def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dead_letter_summary(Batch(spark, folder).dead_letters)
+    return reports.dead_letter_summary(Batch(spark, folder).decode_once().dead_letters)
 
 
 # ---- card history and fraud --------------------------------------------------------------
@@ -212,11 +212,11 @@ def freeze_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closing_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return Batch(spark, folder).closing
+    return Batch(spark, folder).decode_once().closing
 
 
 def merge_account_state(spark: SparkSession, folder: str) -> DataFrame:
-    b = Batch(spark, folder)
+    b = Batch(spark, folder).decode_once()
     return postings.merge_account_state(b.t.accounts, b.closing)
 
 
@@ -226,7 +226,7 @@ def merge_loan_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def account_statement(spark: SparkSession, folder: str) -> DataFrame:
-    b = Batch(spark, folder)
+    b = Batch(spark, folder).decode_once()
     legs = (postings.transfer_legs(b.decided_transfers)
             .unionByName(postings.card_legs(b.decided_cards, b.t.cards))
             .unionByName(postings.loan_account_legs(b.decided_loans)))

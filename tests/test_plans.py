@@ -32,6 +32,12 @@ def test_no_cartesian_or_python_rows(spark, folder, name):
         assert bad not in plan, f"{name}: {bad}"
 
 
+@pytest.mark.parametrize("name", ["closing_balances", "dead_letters", "decision_summary", "account_statement"])
+def test_results_of_several_flows_do_not_decode_messages_for_each(spark, folder, name):
+    assert "from_json" in _plan(q.parse_transfers(spark, folder))
+    assert "from_json" not in _plan(getattr(q, name)(spark, folder))
+
+
 def test_settlement_uses_only_the_fold(spark, folder):
     plan = _plan(st.settle_serial(spark, folder))
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
