@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_FRAUD, FraudSettings
 from ledgerflow.plans import pipeline
-from ledgerflow.session import checkpoint_dir
+from ledgerflow.session import checkpoint_dir, prepare
 from ledgerflow.sources import tables
 from ledgerflow.sources.landing import land_messages
 from ledgerflow.sources.store import BatchStore
@@ -36,7 +36,7 @@ class StopRequested(RuntimeError):
 class StreamConsumer:
     def __init__(self, spark: SparkSession, state_folder: str, out_root: str, flows=pipeline.ALL_FLOWS,
                  settings: FraudSettings = DEFAULT_FRAUD, stop_in_batch: int | None = None):
-        self.spark = spark
+        self.spark = prepare(spark)  # before the stream starts: each batch runs with the settings of that moment
         self.state_folder = state_folder
         self.store = BatchStore(spark, out_root)
         self.flows = tuple(flows)

@@ -6,6 +6,7 @@ import pytest
 
 import model
 from ledgerflow.plans import streams
+from ledgerflow.streaming.consumer import StreamConsumer
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,10 @@ def test_stream_stock_cleaning_equals_batch(small):
 
 def _nan_safe(rows):
     return {tuple("nan" if isinstance(x, float) and x != x else x for x in r) for r in rows}
+
+
+def test_a_stream_starts_with_the_settings_that_keep_tables_off_the_driver(small, tmp_path):
+    spark, folder, _ = small
+    spark.conf.unset("spark.sql.sources.fileCompressionFactor")
+    StreamConsumer(spark, folder, str(tmp_path))
+    assert spark.conf.get("spark.sql.sources.fileCompressionFactor") == "10"
