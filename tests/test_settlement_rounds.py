@@ -7,9 +7,11 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from builders import T0, account, tables, transfer
 from ledgerflow.operators.account_groups import dependent_groups, payer_funds
-from ledgerflow.operators.settlement import FoldOptions, _CardHistory, settle_in_rounds
+from ledgerflow.operators.settlement import FoldOptions, _CardHistory, _fold_rows, settle_in_rounds
 from ledgerflow.plans.context import Batch
 from ledgerflow.plans.settlement import Settlement
 
@@ -29,6 +31,16 @@ def test_a_long_chain_of_bounced_payments_settles_in_a_few_rounds(spark):
     assert s.rounds <= FoldOptions().lone_rounds + 2
 
 
+def test_a_later_round_looks_only_at_the_payers_that_are_due(spark):
+    messages = [transfer(1, 1, 2, 10), transfer(2, 2, 3, 10), transfer(3, 3, 1, 10)]
+    batch = Batch(spark, None, tables=tables(spark, messages, [account(i, 5) for i in (1, 2, 3)]))
+    live = Settlement(batch).context.drop("pre_status", "pre_reason")
+    decided = live.withColumn("status", F.lit(1))
+    due = spark.createDataFrame([(2,)], "group long")
+    rows = _fold_rows(live, decided, payer_funds(live), None, due).collect()
+    assert sorted((r.kind, r.msg_id, r.payer) for r in rows) == [(0, 2, 2), (1, 1, 2)]
+
+
 def test_grouping_changes_no_decision(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         context = Settlement(Batch(spark, os.path.join(data_dir, folder))).context
