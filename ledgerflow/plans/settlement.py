@@ -80,7 +80,8 @@ class Settlement:
     def _decided(self) -> tuple[DataFrame, int]:
         run = settlement.settle_in_rounds(self.context, self.mode)
         decisions = self._written(run.decisions, "settled")
-        remove_scratch(self.b.spark, run.path)
+        for path in run.paths:
+            remove_scratch(self.b.spark, path)
         return decisions, run.rounds
 
     @property

@@ -41,6 +41,16 @@ def test_a_later_round_looks_only_at_the_payers_that_are_due(spark):
     assert sorted((r.kind, r.msg_id, r.payer) for r in rows) == [(0, 2, 2), (1, 1, 2)]
 
 
+def test_later_rounds_write_only_the_decisions_that_they_make_again(spark):
+    """Account 1 cannot pay 2, so 2 cannot pay 3; the other forty accounts can pay."""
+    accounts = [account(i, 0) for i in (1, 2, 3)] + [account(i, 50) for i in range(10, 50)]
+    messages = [transfer(1, 1, 2, 10), transfer(2, 2, 3, 10)] + [transfer(i, i, 3, 10) for i in range(10, 50)]
+    run = settle_in_rounds(Settlement(Batch(spark, None, tables=tables(spark, messages, accounts))).context)
+    first, later = [{r.msg_id for r in spark.read.parquet(path).collect()} for path in run.paths[:2]]
+    assert (first, later) == ({1, 2, *range(10, 50)}, {2})
+    assert {r.msg_id: r.status for r in run.decisions.collect()} == {1: -1, 2: -1, **dict.fromkeys(range(10, 50), 1)}
+
+
 def test_grouping_changes_no_decision(spark, data_dir):
     for folder in ("sf0.001", "odd"):
         context = Settlement(Batch(spark, os.path.join(data_dir, folder))).context
